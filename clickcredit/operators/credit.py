@@ -237,9 +237,8 @@ def attach_credit(touches: DataFrame, credits: DataFrame, credit_columns: list[s
     )
 
 
-def attribution_detail(touches: DataFrame, orders: DataFrame, cfg: AttributionConfig) -> DataFrame:
-    """Every touch once per order it wins, or once with NULL order fields; GMV and horizon flags."""
-    wins = winning_touches(touches, orders, cfg)
+def detail_from_wins(touches: DataFrame, wins: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """The detail rows of ``touches`` given winning (touch, order row) pairs."""
     detail = attach_credit(touches, wins, DETAIL_ORDER_COLUMNS)
     hours = elapsed_hours(F.col("touch_time"), F.col("track_time"))
     return detail.select(
@@ -248,3 +247,8 @@ def attribution_detail(touches: DataFrame, orders: DataFrame, cfg: AttributionCo
         order_gmv(F.col("gmv_flag"), F.col("qty"), F.col("unit_price"), F.col("usd_ratio")).alias("gmv"),
         *[(hours <= F.lit(h)).alias(f"within_{h}h") for h in cfg.horizons],
     )
+
+
+def attribution_detail(touches: DataFrame, orders: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Every touch once per order it wins, or once with NULL order fields; GMV and horizon flags."""
+    return detail_from_wins(touches, winning_touches(touches, orders, cfg), cfg)

@@ -29,6 +29,7 @@ from clickcredit.operators.credit import PAIR_COLUMNS
 from clickcredit.operators.touches import TOUCH_COLUMNS, explode_hits, is_landing_hit
 from clickcredit.plans import publish
 from clickcredit.plans.pipeline import AttributionPlan
+from clickcredit.session import configure
 from clickcredit.sources.scans import date_in_window, flatten_orders
 from clickcredit.sources.tables import InputTables, read_inputs
 
@@ -36,6 +37,7 @@ REPORT_TABLE = "landing_attribution"
 
 
 def plan(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, cfg: AttributionConfig | None = None) -> AttributionPlan:
+    configure(spark)
     base = cfg or AttributionConfig()
     if as_of is not None:
         base = base.with_as_of(as_of)
@@ -43,6 +45,7 @@ def plan(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None,
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> InputTables:
+    configure(spark)
     return read_inputs(spark, data_dir)
 
 
@@ -644,7 +647,7 @@ def report_backfill_history(
 
     Defaults to the week of runs ending at the resolved ``as_of``.
     """
-    inputs = read_inputs(spark, data_dir)
+    inputs = _inputs(spark, data_dir)
     base = cfg or AttributionConfig()
     end = as_date(to_date) if to_date is not None else AttributionPlan.build(inputs, base).cfg.as_of
     start = as_date(from_date) if from_date is not None else end - dt.timedelta(days=6)

@@ -41,3 +41,19 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A named folder under the shared checkpoint folder for job-owned state."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Session settings the jobs rely on.
+
+    * Adaptive execution, with skew-join splitting, re-plans joins and partition
+      counts from real sizes at runtime.
+    * A union no longer claims its children's common hash partitioning: with
+      adaptive execution each child's shuffle may be coalesced to a different
+      number of partitions, and a union that reports one partitioning then fails
+      at runtime ("Can't zip RDDs with unequal numbers of partitions").
+    """
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+    return spark
