@@ -199,7 +199,7 @@ def touch_to_order_hour_quantiles(winners: DataFrame, orders: DataFrame, accurac
     )
 
 
-def approx_top_labels(touches: DataFrame, top: int = 10, rsd: float = 0.01) -> DataFrame:
+def approx_top_labels(touches: DataFrame, top: int = 10, rsd: float = 0.02) -> DataFrame:
     """Per market, the labels clicked in the most sessions, by HyperLogLog++ estimates."""
     est = touches.groupBy("site", "event_label").agg(
         F.approx_count_distinct("session_id", rsd).alias("sessions")

@@ -148,12 +148,14 @@ def gmv_by_horizon(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 1
 
 
 def approx_attribution_report(
-    detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168), rsd: float = 0.01
+    detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168), rsd: float = 0.02
 ) -> DataFrame:
     """The report with HyperLogLog++ distinct counts (one pass, no expansion); GMV stays exact.
 
-    Counts are made non-decreasing across horizons, which keeps each within the
-    sketch's error of its exact value.
+    ``rsd`` 0.02 keeps each sketch at about 3 KB (HyperLogLog++ buffers are dense),
+    and small counts, the common case per group, are near exact. Counts are made
+    non-decreasing across horizons, which keeps each within the sketch's error of
+    its exact value.
     """
     hours = _hours(detail)
     aggs = [F.approx_count_distinct("session_id", rsd).alias("total_sessions")]
@@ -176,7 +178,7 @@ def approx_attribution_report(
     return out.withColumns(casts).select(*OUT_KEYS, "total_sessions", *[c for h in horizons for c in _horizon_names(h)])
 
 
-def approx_session_counts(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_session_counts(touches: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct sessions per report group (never below 1 for a group)."""
     return (
         touches.groupBy(*GROUP_KEYS)

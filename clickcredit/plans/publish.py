@@ -54,6 +54,7 @@ def write_replace_partitioned(report: DataFrame, table: str, location: str | Non
         .option("path", location)
         .saveAsTable(table)
     )
+    spark.catalog.refreshTable(table)
     return spark.table(table)
 
 
@@ -79,9 +80,14 @@ def restate_partitions(report: DataFrame, table: str, dates: list[dt.date]) -> D
     fresh = materialize(report.where(F.col(PARTITION_COLUMN).between(F.lit(lo), F.lit(hi))))
     present = {r[PARTITION_COLUMN] for r in fresh.select(PARTITION_COLUMN).distinct().collect()}
     if present:
-        clustered(fresh).select(*columns).write.option("partitionOverwriteMode", "dynamic").insertInto(
-            table, overwrite=True
-        )
+        # insertInto takes the overwrite mode from the session, not from writer options.
+        mode_conf = "spark.sql.sources.partitionOverwriteMode"
+        previous = spark.conf.get(mode_conf)
+        spark.conf.set(mode_conf, "dynamic")
+        try:
+            clustered(fresh).select(*columns).write.insertInto(table, overwrite=True)
+        finally:
+            spark.conf.set(mode_conf, previous)
     data_columns = [c for c in columns if c != PARTITION_COLUMN]
     empty_view = "_clickcredit_no_rows"
     spark.createDataFrame([], fresh.select(*data_columns).schema).createOrReplaceTempView(empty_view)

@@ -17,6 +17,7 @@ def spark():
         SparkSession.builder.master("local[8]")
         .appName("clickcredit-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         # A zone far from UTC: results must not depend on it.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
