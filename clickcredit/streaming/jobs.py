@@ -309,7 +309,7 @@ def stream_report_watermarked(
         due = (
             state.report.current(epoch + 1)
             .join(closed, "event_date", "left_anti")
-            .where(F.col("event_date").cast("timestamp_ntz") + closing <= F.lit(watermark))
+            .where(F.col("event_date").cast("timestamp_ntz") + closing <= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
         )
         final.write(due, epoch)
 

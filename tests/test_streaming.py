@@ -80,4 +80,5 @@ def test_watermarked_report_emits_only_closed_days_once(spark, scratch_dir):
     times = [r.touch_time for r in jobs.landing_touches(spark, data).collect()]
     times += [r.track_time for r in jobs.scan_tracked_purchases(spark, data).collect() if r.track_time is not None]
     watermark = max(times)
-    assert keys and all(dt.datetime.combine(k[3], dt.time()) + dt.timedelta(hours=24 + 168) <= watermark for k in keys)
+    late = [k for k in keys if dt.datetime.combine(k[3], dt.time()) + dt.timedelta(hours=24 + 168) > watermark]
+    assert keys and not late, (watermark, sorted({k[3] for k in late}))
