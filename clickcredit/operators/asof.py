@@ -1,20 +1,22 @@
 """Backward as-of lookup without pairs: the latest event at or before each probe.
 
 For every probe row and its key, find the greatest event time that is at or
-before the probe time among events with the same key. No touch/order pairs are
+before the probe time among events with the same key. No event/probe pairs are
 formed, so the cost is linear in events plus probes even for one huge key:
 
-1. Time is cut into buckets (``bucket_hours`` wide). Per key and bucket, the
-   latest event is a plain aggregate (combined map-side).
-2. A running maximum over each key's buckets gives, for every bucket holding
-   probes, the latest event of all earlier buckets ("carry"). A key has at most
-   one row per bucket, so this window is bounded by the time span, not by the
-   data volume.
-3. Within each (key, bucket), events, the carry and probes are sorted by time
-   (events before probes at equal times, so an equal time counts as earlier) and
-   a running maximum reads each probe's answer.
+1. Events and probes are tagged, unioned and cut into time buckets
+   (``bucket_hours`` wide). Inside each (key, bucket), rows sorted by time
+   (events before probes at equal times, so an equal time counts as earlier)
+   give each probe the latest event of its own bucket by a running maximum.
+2. Per (key, bucket), the latest event and whether probes are present is a plain
+   aggregate (combined map-side). A running maximum over each key's buckets then
+   gives every bucket holding probes the latest event of all earlier buckets.
+   A key has at most one row per bucket, so this window is bounded by the time
+   span, not by the data volume.
+3. Each probe takes the greater of the two.
 
-A heavy key is thus split over as many tasks as it has busy buckets.
+A heavy key is thus spread over as many tasks as it has busy buckets; only the
+small per-bucket summary is ever grouped by key alone.
 """
 
 from __future__ import annotations
@@ -24,7 +26,14 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.times import hour_bucket
 
-_T, _B, _KIND, _BMAX, _HASPROBE = "_asof_t", "_asof_b", "_asof_kind", "_asof_bmax", "_asof_has_probe"
+_T, _B, _KIND, _BMAX, _HASPROBE, _CARRY = (
+    "_asof_t",
+    "_asof_b",
+    "_asof_kind",
+    "_asof_bmax",
+    "_asof_has_probe",
+    "_asof_carry",
+)
 
 
 def asof_latest(
@@ -42,43 +51,30 @@ def asof_latest(
     NULL time are ignored. Keys compare with plain equality, so NULL keys match
     nothing.
     """
-    ev = (
-        events.where(F.col(event_time).isNotNull() & _all_not_null(keys))
-        .select(*keys, F.col(event_time).alias(_T))
-        .distinct()
-        .withColumn(_B, hour_bucket(F.col(_T), bucket_hours))
-    )
-    pr = probes.withColumn(_T, F.col(probe_time)).withColumn(_B, hour_bucket(F.col(_T), bucket_hours))
-    live = pr.where(F.col(_T).isNotNull() & _all_not_null(keys))
+    pr = probes.withColumn(_T, F.col(probe_time))
+    usable = F.col(_T).isNotNull() & _all_not_null(keys)
+    ev = events.select(*keys, F.col(event_time).alias(_T)).where(usable).withColumn(_KIND, F.lit(0))
+    live = pr.where(usable).withColumn(_KIND, F.lit(1))
+    both = ev.unionByName(live, allowMissingColumns=True).withColumn(_B, hour_bucket(F.col(_T), bucket_hours))
+    event_t = F.when(F.col(_KIND) == 0, F.col(_T))
+
+    running = Window.partitionBy(*keys, _B).orderBy(_T, _KIND).rowsBetween(Window.unboundedPreceding, 0)
+    in_bucket = both.withColumn(result, F.max(event_t).over(running)).where(F.col(_KIND) == 1)
 
-    per_bucket = ev.groupBy(*keys, _B).agg(F.max(_T).alias(_BMAX), F.lit(False).alias(_HASPROBE))
-    probe_buckets = live.select(*keys, _B).distinct().select(
-        *keys, _B, F.lit(None).cast(ev.schema[_T].dataType).alias(_BMAX), F.lit(True).alias(_HASPROBE)
-    )
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        per_bucket.unionByName(probe_buckets)
-        .groupBy(*keys, _B)
-        .agg(F.max(_BMAX).alias(_BMAX), F.max(_HASPROBE).alias(_HASPROBE))
-        .withColumn(_T, F.max(_BMAX).over(earlier))
-        .where(F.col(_HASPROBE) & F.col(_T).isNotNull())
-        .select(*keys, _B, _T)
+        both.groupBy(*keys, _B)
+        .agg(F.max(event_t).alias(_BMAX), F.max(_KIND).alias(_HASPROBE))
+        .withColumn(_CARRY, F.max(_BMAX).over(earlier))
+        .where((F.col(_HASPROBE) == 1) & F.col(_CARRY).isNotNull())
+        .select(*keys, _B, _CARRY)
     )
-
-    stream = (
-        ev.withColumn(_KIND, F.lit(0))
-        .unionByName(carry.withColumn(_KIND, F.lit(0)))
-        .unionByName(live.withColumn(_KIND, F.lit(1)), allowMissingColumns=True)
-    )
-    running = Window.partitionBy(*keys, _B).orderBy(_T, _KIND).rowsBetween(Window.unboundedPreceding, 0)
     answered = (
-        stream.withColumn(result, F.max(F.when(F.col(_KIND) == 0, F.col(_T))).over(running))
-        .where(F.col(_KIND) == 1)
-        .drop(_T, _B, _KIND)
-    )
-    dead = pr.where(~(F.col(_T).isNotNull() & _all_not_null(keys))).drop(_T, _B).withColumn(
-        result, F.lit(None).cast(ev.schema[_T].dataType)
+        in_bucket.join(carry, [*keys, _B], "left")
+        .withColumn(result, F.greatest(F.col(result), F.col(_CARRY)))
+        .drop(_T, _B, _KIND, _CARRY)
     )
+    dead = pr.where(~usable).drop(_T).withColumn(result, F.lit(None).cast(ev.schema[_T].dataType))
     return answered.unionByName(dead)
 
 

@@ -150,32 +150,41 @@ def gmv_by_horizon(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 1
 def approx_attribution_report(
     detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168), rsd: float = 0.02
 ) -> DataFrame:
-    """The report with HyperLogLog++ distinct counts (one pass, no expansion); GMV stays exact.
-
-    ``rsd`` 0.02 keeps each sketch at about 3 KB (HyperLogLog++ buffers are dense),
-    and small counts, the common case per group, are near exact. Counts are made
-    non-decreasing across horizons, which keeps each within the sketch's error of
-    its exact value.
+    """The report with the session count estimated by HyperLogLog++; GMV stays exact.
+
+    Sessions are the one high-cardinality distinct count, and estimating it avoids
+    shuffling (group, session) pairs: each task ships one sketch per group. The
+    credited transactions, buyers and items are few (only touches that earned an
+    order), so they keep the exact smallest-hours reduction, whose values are
+    within any tolerance. ``rsd`` 0.02 keeps a sketch near 3 KB (HyperLogLog++
+    buffers are dense), and small counts, the common case per group, are near
+    exact.
     """
-    hours = _hours(detail)
-    aggs = [F.approx_count_distinct("session_id", rsd).alias("total_sessions")]
+    credited = _reduce_entities(
+        _entity_rows(detail, horizons, True).where(F.col("kind") != F.lit(_SESSION)), horizons, True
+    )
+    sessions = detail.select(
+        *GROUP_KEYS,
+        F.lit(_SESSION).alias("kind"),
+        F.col("session_id").alias("value"),
+        F.lit(None).cast("bigint").alias("hours"),
+        *[F.lit(None).cast(MONEY).alias(f"_gmv_{h}") for h in horizons],
+    )
+    aggs = [
+        F.approx_count_distinct(F.when(F.col("kind") == F.lit(_SESSION), F.col("value")), rsd)
+        .cast("bigint")
+        .alias("total_sessions")
+    ]
     for h in horizons:
-        within = hours <= F.lit(h)
-        aggs += [
-            F.approx_count_distinct(F.when(within, F.col("transaction_id")), rsd).alias(f"transactions_{h}h"),
-            F.approx_count_distinct(F.when(within, F.col("buyer_id")), rsd).alias(f"buyers_{h}h"),
-            F.approx_count_distinct(F.when(within, F.col("item_key")), rsd).alias(f"items_{h}h"),
-            F.round(F.sum(F.when(within, F.col("gmv")).otherwise(F.lit(0).cast(MONEY))), 2)
-            .cast(MONEY)
-            .alias(f"gmv_{h}h"),
-        ]
-    out = detail.groupBy(*GROUP_KEYS).agg(*aggs).withColumnRenamed("session_date", "event_date")
-    ordered = sorted(horizons)
-    for kind in ("transactions", "buyers", "items"):
-        for prev, cur in zip(ordered, ordered[1:]):
-            out = out.withColumn(f"{kind}_{cur}h", F.greatest(F.col(f"{kind}_{prev}h"), F.col(f"{kind}_{cur}h")))
-    casts = {c: F.col(c).cast("bigint") for c in out.columns if c.startswith(("transactions_", "buyers_", "items_", "total_"))}
-    return out.withColumns(casts).select(*OUT_KEYS, "total_sessions", *[c for h in horizons for c in _horizon_names(h)])
+        aggs += _count_columns((h,))
+        aggs.append(_gmv_column(h))
+    return (
+        credited.unionByName(sessions)
+        .groupBy(*GROUP_KEYS)
+        .agg(*aggs)
+        .withColumnRenamed("session_date", "event_date")
+        .select(*OUT_KEYS, "total_sessions", *[c for h in horizons for c in _horizon_names(h)])
+    )
 
 
 def approx_session_counts(touches: DataFrame, rsd: float = 0.02) -> DataFrame:

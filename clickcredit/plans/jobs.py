@@ -233,7 +233,7 @@ def last_touch(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def attach_credit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every touch joined on its eight keys to the winning credits, uncredited touches kept."""
     p = plan(spark, data_dir, as_of)
-    joined = credit.attach_credit(p.touches, p.last_touch, ["order_id", "transaction_id"])
+    joined = credit.attach_credit(p.credit_touches, p.last_touch, ["order_id", "transaction_id"])
     return joined.select(
         "session_id",
         "session_date",
@@ -416,12 +416,12 @@ def in_deals_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per tracked order and deal clicked by its visitor: whether the deal is among the item's deals."""
     p = plan(spark, data_dir, as_of)
     deals_clicked = (
-        p.touches.where(F.col("target_type") == F.lit("DEAL"))
+        p.credit_touches.where(F.col("target_type") == F.lit("DEAL"))
         .select("visitor_id", "site", safe_int(F.col("target_id")).alias("deal_num"))
         .where(F.col("deal_num").isNotNull())
         .distinct()
     )
-    orders = p.reconciled_orders.select("order_id", "visitor_id", "site", "deals").distinct()
+    orders = p.credit_orders.select("order_id", "visitor_id", "site", "deals").distinct()
     return (
         orders.join(deals_clicked, ["visitor_id", "site"], "inner")
         .select("order_id", "deal_num", in_deals(F.col("deal_num"), F.col("deals")).alias("in_deals"))
@@ -458,7 +458,7 @@ def horizon_flags(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def unattributed_orders(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return audits.unattributed_orders(p.reconciled_orders, p.detail, p.last_touch)
+    return audits.unattributed_orders(p.credit_orders, p.detail, p.last_touch)
 
 
 def reconciliation_misses(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -490,7 +490,7 @@ def daily_order_gmv(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def attribution_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return audits.attribution_coverage(p.reconciled_orders, p.detail)
+    return audits.attribution_coverage(p.credit_orders, p.detail)
 
 
 def input_drop_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -546,12 +546,12 @@ def heavy_visitors(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def touch_to_order_hours(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return audits.touch_to_order_hours(p.last_touch, p.reconciled_orders)
+    return audits.touch_to_order_hours(p.last_touch, p.credit_orders)
 
 
 def touch_to_order_hour_quantiles(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return audits.touch_to_order_hour_quantiles(p.last_touch, p.reconciled_orders)
+    return audits.touch_to_order_hour_quantiles(p.last_touch, p.credit_orders)
 
 
 def approx_top_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:

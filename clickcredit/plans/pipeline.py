@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from clickcredit.config import AttributionConfig
 from clickcredit.operators import credit, orders, report, touches
 from clickcredit.sources.scans import scan_orders, scan_packs, scan_sessions, scan_tracked_purchases
+from clickcredit.session import materialize
 from clickcredit.sources.tables import InputTables
 
 
@@ -37,10 +38,13 @@ def resolve_as_of(inputs: InputTables, cfg: AttributionConfig) -> AttributionCon
 class AttributionPlan:
     inputs: InputTables
     cfg: AttributionConfig
+    materialize: bool = True
 
     @classmethod
-    def build(cls, inputs: InputTables, cfg: AttributionConfig | None = None) -> "AttributionPlan":
-        return cls(inputs, resolve_as_of(inputs, cfg or AttributionConfig()))
+    def build(
+        cls, inputs: InputTables, cfg: AttributionConfig | None = None, materialize: bool = True
+    ) -> "AttributionPlan":
+        return cls(inputs, resolve_as_of(inputs, cfg or AttributionConfig()), materialize)
 
     # Scans -----------------------------------------------------------------
     @cached_property
@@ -85,22 +89,39 @@ class AttributionPlan:
     def touches(self) -> DataFrame:
         return touches.landing_touches(self.sessions, self.cfg)
 
+    # Shared inputs of the credit step ----------------------------------------
+    # Touches and reconciled orders feed several joins of the credit step. They
+    # are computed once into the shared checkpoint folder, so the largest input
+    # (sessions) is scanned and unnested once per run, and a lost executor
+    # re-reads them instead of recomputing the lineage.
+    @cached_property
+    def credit_touches(self) -> DataFrame:
+        return materialize(self.touches) if self.materialize else self.touches
+
+    @cached_property
+    def credit_orders(self) -> DataFrame:
+        return materialize(self.reconciled_orders) if self.materialize else self.reconciled_orders
+
     # Credit ----------------------------------------------------------------
     @cached_property
     def prior_touches(self) -> DataFrame:
-        return credit.join_prior_touches(self.touches, self.reconciled_orders)
+        return credit.join_prior_touches(self.credit_touches, self.credit_orders)
 
     @cached_property
     def matches(self) -> DataFrame:
-        return credit.match_targets(self.touches, self.reconciled_orders)
+        return credit.match_targets(self.credit_touches, self.credit_orders)
+
+    @cached_property
+    def wins(self) -> DataFrame:
+        return credit.winning_touches(self.credit_touches, self.credit_orders, self.cfg)
 
     @cached_property
     def last_touch(self) -> DataFrame:
-        return credit.last_touch(self.touches, self.reconciled_orders, self.cfg)
+        return self.wins.select(credit.PAIR_COLUMNS).distinct()
 
     @cached_property
     def detail(self) -> DataFrame:
-        return credit.attribution_detail(self.touches, self.reconciled_orders, self.cfg)
+        return credit.detail_from_wins(self.credit_touches, self.wins, self.cfg)
 
     # Report ----------------------------------------------------------------
     @cached_property

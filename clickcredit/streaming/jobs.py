@@ -55,7 +55,7 @@ def _batch_plan(spark: SparkSession, data_dir: str, as_of, cfg: AttributionConfi
     base = cfg or AttributionConfig()
     if as_of is not None:
         base = base.with_as_of(as_of)
-    return AttributionPlan.build(read_inputs(spark, data_dir), base)
+    return AttributionPlan.build(read_inputs(spark, data_dir), base, materialize=False)
 
 
 def _run(writer, checkpoint: str) -> None:
