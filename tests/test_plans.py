@@ -18,10 +18,15 @@ def test_report_plan_has_no_python_and_no_nested_loops(spark):
 
 
 def test_scans_push_window_filters(spark):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     p = AttributionPlan.build(read_inputs(spark, scale_dir("sf0.001")), AttributionConfig())
     for df, col in ((p.sessions, "date"), (p.tracked, "date"), (p.orders, "order_date")):
         text = physical(df)
-        assert "PushedFilters" in text and f"GreaterThanOrEqual({col}" in text, text
+        pushed = text[text.index("PushedFilters") :]
+        assert f"GreaterThanOrEqual({col}," in pushed and f"LessThanOrEqual({col}," in pushed, text
+    for df in (p.sessions, p.tracked):
+        pushed = physical(df)[physical(df).index("PushedFilters") :]
+        assert "EqualTo(business_unit,ML)" in pushed and "In(site," in pushed
 
 
 def test_heavy_visitor_top_k_is_limited_before_the_shuffle(spark):
