@@ -20,7 +20,6 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clickcredit.config import AttributionConfig
 from clickcredit.functions.codes import normalize_code
