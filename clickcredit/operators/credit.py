@@ -220,21 +220,23 @@ def _any_null(cols: list[str]) -> Column:
 
 
 def attach_credit(touches: DataFrame, credits: DataFrame, credit_columns: list[str]) -> DataFrame:
-    """Every touch left-joined to credits equal to it on the eight touch keys.
-
-    Plain equality: a NULL key matches nothing, so such touches skip the join (and
-    do not gather as one NULL key in a single task). Credits are made distinct on
-    the keys and their own columns first, so touches that differ only in session
-    never multiply each other.
+    """Every touch joined to credits equal to it on the eight touch keys; uncredited touches kept once.
+
+    Plain equality: a NULL key matches nothing. The left join is written as an
+    inner join (credited touches) plus an anti join against the distinct credited
+    keys (the rest), so a touch that won very many orders is a skewed inner-join
+    key that adaptive execution can split, rather than the build side of an
+    outer join. Touches with a NULL key skip both joins. Credits are made
+    distinct on the keys and their own columns first, so touches that differ only
+    in session never multiply each other.
     """
     c = credits.select(*TOUCH_KEYS, *credit_columns).distinct()
     joinable = touches.where(~_any_null(TOUCH_KEYS))
     unjoinable = touches.where(_any_null(TOUCH_KEYS))
-    joined = joinable.join(c, TOUCH_KEYS, "left")
+    credited = joinable.join(c, TOUCH_KEYS, "inner")
+    uncredited = joinable.join(c.select(*TOUCH_KEYS).distinct(), TOUCH_KEYS, "left_anti").unionByName(unjoinable)
     empty = [F.lit(None).cast(c.schema[col].dataType).alias(col) for col in credit_columns]
-    return joined.select(*TOUCH_COLUMNS, *credit_columns).unionByName(
-        unjoinable.select(*TOUCH_COLUMNS, *empty)
-    )
+    return credited.select(*TOUCH_COLUMNS, *credit_columns).unionByName(uncredited.select(*TOUCH_COLUMNS, *empty))
 
 
 def detail_from_wins(touches: DataFrame, wins: DataFrame, cfg: AttributionConfig) -> DataFrame:

@@ -27,7 +27,9 @@ def _hours(detail: DataFrame) -> Column:
     return elapsed_hours(F.col("touch_time"), F.col("track_time"))
 
 
-def _entity_rows(detail: DataFrame, horizons: tuple[int, ...], with_gmv: bool) -> DataFrame:
+def _entity_rows(
+    detail: DataFrame, horizons: tuple[int, ...], with_gmv: bool, keys: list[str] = GROUP_KEYS
+) -> DataFrame:
     """Expand each detail row into its session, credited entities and one group row.
 
     The group row (kind ``g``, no value) guarantees every group survives and, with
@@ -51,11 +53,11 @@ def _entity_rows(detail: DataFrame, horizons: tuple[int, ...], with_gmv: bool) -
         f"_gmv_{h}": F.when(hours <= F.lit(h), F.col("gmv")).otherwise(F.lit(0).cast(MONEY)) for h in horizons
     } if with_gmv else {}
     exploded = detail.select(
-        *GROUP_KEYS, *[v.alias(k) for k, v in gmv_terms.items()], F.explode(F.array(*entries)).alias("e")
+        *keys, *[v.alias(k) for k, v in gmv_terms.items()], F.explode(F.array(*entries)).alias("e")
     )
     is_group_row = F.col("e.kind") == F.lit(_GMV)
     return exploded.where(is_group_row | F.col("e.value").isNotNull()).select(
-        *GROUP_KEYS,
+        *keys,
         "e.kind",
         "e.value",
         "e.hours",
@@ -63,11 +65,13 @@ def _entity_rows(detail: DataFrame, horizons: tuple[int, ...], with_gmv: bool) -
     )
 
 
-def _reduce_entities(rows: DataFrame, horizons: tuple[int, ...], with_gmv: bool) -> DataFrame:
+def _reduce_entities(
+    rows: DataFrame, horizons: tuple[int, ...], with_gmv: bool, keys: list[str] = GROUP_KEYS
+) -> DataFrame:
     aggs = [F.min("hours").alias("hours")]
     if with_gmv:
         aggs += [F.sum(f"_gmv_{h}").alias(f"_gmv_{h}") for h in horizons]
-    return rows.groupBy(*GROUP_KEYS, "kind", "value").agg(*aggs)
+    return rows.groupBy(*keys, "kind", "value").agg(*aggs)
 
 
 def _count_within(kind: str, h: int) -> Column:
@@ -195,3 +199,27 @@ def approx_session_counts(touches: DataFrame, rsd: float = 0.02) -> DataFrame:
         .withColumnRenamed("session_date", "event_date")
         .select(*OUT_KEYS, "total_sessions")
     )
+
+
+def label_conversion_rates(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168)) -> DataFrame:
+    """Per landing label and market over the window: clicking sessions, credited transactions
+    within each horizon, and transactions per session.
+
+    Distinct counts over the whole window cannot be summed from daily report rows,
+    so they are reduced from the detail with the same smallest-hours method.
+    """
+    keys = ["event_label", "site"]
+    reduced = _reduce_entities(_entity_rows(detail, horizons, False, keys), horizons, False, keys)
+    aggs = [_sessions_column()]
+    for h in horizons:
+        aggs.append(_count_within(_TXN, h).cast("bigint").alias(f"transactions_{h}h"))
+    out = reduced.groupBy(*keys).agg(*aggs)
+    rates = [
+        (F.col(f"transactions_{h}h") / F.col("total_sessions")).alias(f"conversion_{h}h") for h in horizons
+    ]
+    return out.select(
+        *keys,
+        "total_sessions",
+        *[f"transactions_{h}h" for h in horizons],
+        *rates,
+    )

@@ -27,7 +27,7 @@ from clickcredit.functions.times import elapsed_hours, local_hit_time
 from clickcredit.operators import audits, credit, report, touches
 from clickcredit.operators.touches import explode_hits, is_landing_hit
 from clickcredit.plans import publish
-from clickcredit.plans.pipeline import AttributionPlan
+from clickcredit.plans.pipeline import AttributionPlan, daily_plans
 from clickcredit.session import configure
 from clickcredit.sources.scans import date_in_window, flatten_orders
 from clickcredit.sources.tables import InputTables, read_inputs
@@ -280,6 +280,12 @@ def approx_attribution_report(spark: SparkSession, data_dir: str, as_of=None) ->
     return report.approx_attribution_report(p.detail, p.cfg.horizons)
 
 
+def label_conversion_rates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per landing label and market: sessions, credited transactions and conversion per horizon."""
+    p = plan(spark, data_dir, as_of)
+    return report.label_conversion_rates(p.detail, p.cfg.horizons)
+
+
 def approx_session_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return report.approx_session_counts(plan(spark, data_dir, as_of).touches)
 
@@ -650,11 +656,7 @@ def report_backfill_history(
     base = cfg or AttributionConfig()
     end = as_date(to_date) if to_date is not None else AttributionPlan.build(inputs, base).cfg.as_of
     start = as_date(from_date) if from_date is not None else end - dt.timedelta(days=6)
-    runs = []
-    day = start
-    while day <= end:
-        p = AttributionPlan.build(inputs, base.with_as_of(day))
-        runs.append(p.report.select(F.lit(day).alias("as_of"), "*"))
-        day += dt.timedelta(days=1)
+    days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+    runs = [p.report.select(F.lit(p.cfg.as_of).alias("as_of"), "*") for p in daily_plans(inputs, base, days)]
     return reduce(DataFrame.unionByName, runs)
 

@@ -7,7 +7,7 @@ exposes each intermediate relation lazily; nothing runs until an action.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from clickcredit.config import AttributionConfig
 from clickcredit.operators import credit, orders, report, touches
-from clickcredit.sources.scans import scan_orders, scan_packs, scan_sessions, scan_tracked_purchases
+from clickcredit.sources.scans import (
+    date_in_window,
+    scan_orders,
+    scan_packs,
+    scan_sessions,
+    scan_tracked_purchases,
+)
 from clickcredit.session import materialize
 from clickcredit.sources.tables import InputTables
 
@@ -46,6 +52,14 @@ class AttributionPlan:
     ) -> "AttributionPlan":
         return cls(inputs, resolve_as_of(inputs, cfg or AttributionConfig()), materialize)
 
+    def seed(self, **relations: DataFrame) -> "AttributionPlan":
+        """Use already computed relations (for example ``orders`` or ``touches``) in this plan."""
+        unknown = set(relations) - {"orders", "packs", "tracked", "sessions", "touches"}
+        if unknown:
+            raise ValueError(f"cannot seed {sorted(unknown)}")
+        self.__dict__.update(relations)
+        return self
+
     # Scans -----------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:
@@ -127,3 +141,38 @@ class AttributionPlan:
     @cached_property
     def report(self) -> DataFrame:
         return report.attribution_report(self.detail, self.cfg.horizons)
+
+
+def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]) -> list[AttributionPlan]:
+    """One plan per run date, sharing scans computed once for the union of their windows.
+
+    Sessions are unnested into touches once for all dates, and orders, packs and
+    tracking lines are scoped once; each date's plan only filters them to its own
+    window. Equal to building each date's plan from the raw inputs.
+    """
+    first, last = min(days), max(days)
+    wide_cfg = replace(cfg, as_of=last, lookback_days=cfg.lookback_days + (last - first).days)
+    wide = AttributionPlan(inputs, wide_cfg)
+    created = F.to_date(F.col("created_at"))
+    touches_all = materialize(wide.touches)
+    orders_all = materialize(wide.orders)
+    tracked_all = materialize(wide.tracked)
+    packs_all = materialize(
+        inputs.packs.where(date_in_window(created, wide_cfg))
+        .select("pack_id", "purchase_id", created.alias("created_date"))
+        .distinct()
+    )
+    plans = []
+    for day in days:
+        day_cfg = cfg.with_as_of(day)
+        plans.append(
+            AttributionPlan(inputs, day_cfg).seed(
+                touches=touches_all.where(date_in_window(F.col("session_date"), day_cfg)),
+                orders=orders_all.where(date_in_window(F.col("order_date"), day_cfg)),
+                tracked=tracked_all.where(date_in_window(F.col("date"), day_cfg)),
+                packs=packs_all.where(date_in_window(F.col("created_date"), day_cfg))
+                .select("pack_id", "purchase_id")
+                .distinct(),
+            )
+        )
+    return plans

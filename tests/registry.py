@@ -56,4 +56,5 @@ WITH_REFERENCE_SQL = {
     "input_drop_audit": jobs.input_drop_audit,
     "heavy_visitors": jobs.heavy_visitors,
     "touch_to_order_hours": jobs.touch_to_order_hours,
+    "label_conversion_rates": jobs.label_conversion_rates,
 }
