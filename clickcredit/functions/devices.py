@@ -14,8 +14,8 @@ def dimension_entries(custom_dimensions: Column, index: int) -> Column:
 def custom_dimension(custom_dimensions: Column, index: int = 1) -> Column:
     """Value of the dimension with ``index``; NULL when absent; fails when it is repeated.
 
-    The lookup is a scalar subquery in the source, so two matching elements are an
-    error there too.
+    The dimension is a single value by definition, so two matching elements are an
+    error rather than a choice.
     """
     entries = dimension_entries(custom_dimensions, index)
     return F.when(

@@ -1,6 +1,6 @@
 """What a landing label points at: a category level or a deal, and its id.
 
-A label is read with the source's rules: the category form is any ``L``, one
+A label is read with these rules: the category form is any ``L``, one
 character and ``=`` anywhere in the label (``LIKE '%L_=%'``, so the underscore is
 a wildcard here), tested first; the deal form is ``DEAL`` followed later by
 ``=``. The id runs from the first ``=`` to the end; for deals it skips a market

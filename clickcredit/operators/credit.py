@@ -5,9 +5,9 @@ exploded into their targets (three category levels and their deals) and the
 latest touch per target comes from a bucketed as-of lookup; the winners are then
 recovered with an equi-join on target and time, which keeps every tie.
 
-``join_prior_touches`` and ``match_targets_by_predicate`` build the pairs the
-source statement describes; they answer their own questions (and check the fast
-path), and are not used by the report.
+``join_prior_touches`` and ``match_targets_by_predicate`` build the explicit
+touch/order pairs; they answer their own questions (and check the fast path),
+and are not used by the report.
 """
 
 from __future__ import annotations
@@ -94,7 +94,7 @@ def order_target_rows(orders: DataFrame) -> DataFrame:
 def join_prior_touches(touches: DataFrame, orders: DataFrame) -> DataFrame:
     """All pairs of a touch and a tracked order of the same visitor and market at or after it.
 
-    This is the source's range join, with no target test. Its size is the number of
+    This is the plain backward range join, with no target test. Its size is the number of
     pairs, so it serves analysis of that relation only.
     """
     o = orders.select(
@@ -109,7 +109,7 @@ def join_prior_touches(touches: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def target_matches(touch: dict[str, Column], order: dict[str, Column]) -> Column:
-    """The four-way either-or test of the source: deal in deals, or equal category level."""
+    """The four-way either-or target test: deal in deals, or equal category level."""
     num = safe_int(touch["target_id"])
     kind = touch["target_type"]
     return (
@@ -121,7 +121,7 @@ def target_matches(touch: dict[str, Column], order: dict[str, Column]) -> Column
 
 
 def match_targets_by_predicate(touches: DataFrame, orders: DataFrame) -> DataFrame:
-    """Prior-touch pairs filtered by the either-or target test (the source's form)."""
+    """Prior-touch pairs filtered by the either-or target test (the pairwise form)."""
     o = orders.select(
         F.col("visitor_id").alias("o_visitor_id"),
         F.col("site").alias("o_site"),
