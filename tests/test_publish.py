@@ -46,6 +46,21 @@ def test_partitions_are_stored_ordered_by_site_then_platform(spark):
         assert keys == sorted(keys), part
 
 
+def partition_bytes(spark, table, before):
+    """File names and contents of the date partitions older than ``before``."""
+    import hashlib
+
+    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first().data_type
+    root = location.replace("file:", "")
+    out = {}
+    for part in os.listdir(root):
+        if part.startswith("event_date=") and part.split("=", 1)[1] < before.isoformat():
+            for f in os.listdir(os.path.join(root, part)):
+                with open(os.path.join(root, part, f), "rb") as fh:
+                    out[(part, f)] = hashlib.sha256(fh.read()).hexdigest()
+    return out
+
+
 def test_restate_replaces_only_recent_days(spark):
     data = scale_dir("sf0.01")
     table = "published_restate"
@@ -53,7 +68,9 @@ def test_restate_replaces_only_recent_days(spark):
     jobs.refresh_attribution_report(spark, data, as_of - dt.timedelta(days=1), table=table)
     before = spark.table(table)
     old_rows = spark_rows(before.where(f"event_date < DATE'{as_of - dt.timedelta(days=7)}'"))
+    old_bytes = partition_bytes(spark, table, as_of - dt.timedelta(days=7))
     out = jobs.restate_recent_report_days(spark, data, as_of, days=7, table=table)
+    assert partition_bytes(spark, table, as_of - dt.timedelta(days=7)) == old_bytes
     fresh = jobs.attribution_report(spark, data, as_of).where(f"event_date >= DATE'{as_of - dt.timedelta(days=7)}'")
     assert spark_rows(out.where(f"event_date >= DATE'{as_of - dt.timedelta(days=7)}'").select(fresh.columns)) == spark_rows(fresh)
     assert spark_rows(out.where(f"event_date < DATE'{as_of - dt.timedelta(days=7)}'")) == old_rows
