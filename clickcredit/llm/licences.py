@@ -24,7 +24,7 @@ SHINGLE_WORDS = 3
 CONTAINED = 0.8
 BANDS, BAND_ROWS = 24, 2
 NARROWEST = 4
-_FLAG_BITS = 20
+_FLAG_BITS = 16
 
 
 def _factors() -> np.ndarray:
