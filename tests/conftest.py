@@ -19,6 +19,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
+        # The Python workers import the library as well.
+        .config("spark.executorEnv.PYTHONPATH", ROOT)
         # A zone far from UTC: results must not depend on it.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
