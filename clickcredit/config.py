@@ -68,6 +68,8 @@ class AttributionConfig:
     # Width of the time buckets that split each visitor's touches in the as-of
     # join, so that one heavy visitor is spread over many tasks.
     asof_bucket_hours: int = 1
+    # Most new files that a streaming job takes into one batch, per input.
+    files_per_batch: int = 100
 
     def with_as_of(self, as_of: dt.date | str) -> "AttributionConfig":
         return replace(self, as_of=to_date(as_of))

@@ -40,5 +40,5 @@ def label_target_type(label: Column) -> Column:
 
 
 def safe_int(text: Column) -> Column:
-    """64-bit integer value of plain integer text, NULL for anything else (never fails)."""
-    return text.try_cast("bigint")
+    """64-bit integer value of an optional sign and ASCII digits, NULL for anything else (never fails)."""
+    return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))

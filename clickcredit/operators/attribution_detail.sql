@@ -1,36 +1,21 @@
--- needs: landing_touches, reconciled_orders
-WITH touches AS (
-    SELECT *, CASE WHEN regexp_full_match(target_id, '[+-]?[0-9]+') THEN TRY_CAST(target_id AS BIGINT) END AS target_num
-    FROM landing_touches
-), candidates AS (
-    SELECT h.session_date, h.touch_time, h.site, h.visitor_id, h.event_label, h.platform, h.target_id, h.target_type,
-           o.transaction_id, o.checkout_type, o.tracking_session_id, o.track_time, o.track_date, o.revenue,
-           o.unit_price, o.gmv_flag, o.qty, o.usd_ratio, o.order_date, o.buyer_id, o.order_id, o.item_key,
-           o.pack_id, o.id_l1, o.name_l1, o.id_l2, o.name_l2, o.id_l3, o.name_l3,
-           rank() OVER (PARTITION BY o.order_id ORDER BY h.touch_time DESC) AS rnk
-    FROM touches h
-    JOIN reconciled_orders o ON h.visitor_id = o.visitor_id AND h.site = o.site AND h.touch_time <= o.track_time
-    WHERE (h.target_type = 'DEAL' AND list_contains(o.deals, h.target_num))
-       OR (h.target_type = 'L1' AND h.target_num = o.id_l1)
-       OR (h.target_type = 'L2' AND h.target_num = o.id_l2)
-       OR (h.target_type = 'L3' AND h.target_num = o.id_l3)
-), winners AS (
-    SELECT DISTINCT * EXCLUDE (rnk) FROM candidates WHERE rnk = 1
+-- needs: landing_touches, last_touch, reconciled_orders
+WITH credited AS (
+    SELECT DISTINCT w.session_date, w.touch_time, w.site, w.visitor_id, w.session_id, w.event_label, w.platform,
+           w.target_id, w.target_type,
+           o.* EXCLUDE (site, visitor_id, deals),
+           CASE WHEN gmv_flag THEN round(qty::DECIMAL(19, 0) * unit_price * usd_ratio, 2) ELSE 0 END::DECIMAL(38, 2) AS gmv,
+           date_sub('hour', w.touch_time, o.track_time) AS hours
+    FROM last_touch AS w
+    JOIN reconciled_orders AS o
+      ON (w.order_id, w.visitor_id, w.site, w.transaction_id, w.track_time)
+       = (o.order_id, o.visitor_id, o.site, o.transaction_id, o.track_time)
+    WHERE w.platform IS NOT NULL
 )
-SELECT DISTINCT h.session_date, h.touch_time, h.site, h.visitor_id, h.session_id, h.event_label, h.platform,
-       h.target_id, h.target_type,
-       a.transaction_id, a.checkout_type, a.tracking_session_id, a.track_time, a.track_date, a.revenue,
-       a.unit_price, a.gmv_flag, a.qty, a.usd_ratio, a.order_date, a.buyer_id, a.order_id, a.item_key,
-       a.pack_id, a.id_l1, a.name_l1, a.id_l2, a.name_l2, a.id_l3, a.name_l3,
-       CAST(round(CASE WHEN a.gmv_flag IS TRUE
-                       THEN CAST(a.qty AS DECIMAL(19, 0)) * a.unit_price * a.usd_ratio
-                       ELSE 0 END, 2) AS DECIMAL(38, 2)) AS gmv,
-       date_sub('hour', h.touch_time, a.track_time) <= 24 AS within_24h,
-       date_sub('hour', h.touch_time, a.track_time) <= 48 AS within_48h,
-       date_sub('hour', h.touch_time, a.track_time) <= 72 AS within_72h,
-       date_sub('hour', h.touch_time, a.track_time) <= 168 AS within_168h
-FROM landing_touches h
-LEFT JOIN winners a
-  ON h.session_date = a.session_date AND h.touch_time = a.touch_time AND h.site = a.site
- AND h.visitor_id = a.visitor_id AND h.event_label = a.event_label AND h.platform = a.platform
- AND h.target_id = a.target_id AND h.target_type = a.target_type
+SELECT session_date, touch_time, site, visitor_id, session_id, event_label, platform, target_id, target_type,
+       transaction_id, checkout_type, tracking_session_id, track_time, track_date, revenue, unit_price, gmv_flag, qty,
+       usd_ratio, order_date, buyer_id, order_id, item_key, pack_id, id_l1, name_l1, id_l2, name_l2, id_l3, name_l3, gmv,
+       hours <= 24 AS within_24h, hours <= 48 AS within_48h, hours <= 72 AS within_72h, hours <= 168 AS within_168h
+FROM credited
+UNION ALL BY NAME
+SELECT * FROM landing_touches
+ANTI JOIN credited USING (session_date, touch_time, site, visitor_id, event_label, platform, target_id, target_type)

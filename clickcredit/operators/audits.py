@@ -17,13 +17,13 @@ from clickcredit.operators.credit import CATEGORY_LEVELS
 from clickcredit.operators.touches import explode_hits, is_landing_hit
 
 
-def unattributed_orders(orders: DataFrame, detail: DataFrame, winners: DataFrame) -> DataFrame:
+def unattributed_orders(orders: DataFrame, credited_rows: DataFrame, winners: DataFrame) -> DataFrame:
     """Tracked orders credited to no touch: ``no_match`` without any winner, else ``lost_on_join``.
 
     An order has a matching earlier touch exactly when it has a winner, so the
     winners stand in for the full set of matching pairs.
     """
-    credited = detail.where(F.col("order_id").isNotNull()).select("order_id").distinct()
+    credited = credited_rows.select("order_id").distinct()
     won = winners.select("order_id").distinct().withColumn("_won", F.lit(True))
     lost = orders.select("order_id", "site", "order_date").distinct().join(credited, "order_id", "left_anti")
     return lost.join(won, "order_id", "left").select(
@@ -132,10 +132,10 @@ def daily_order_gmv(orders: DataFrame) -> DataFrame:
     )
 
 
-def attribution_coverage(orders: DataFrame, detail: DataFrame) -> DataFrame:
+def attribution_coverage(orders: DataFrame, credited_rows: DataFrame) -> DataFrame:
     """Share of tracked orders credited to a touch, overall and within 168 hours."""
     credited = (
-        detail.where(F.col("order_id").isNotNull())
+        credited_rows.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(F.max(F.coalesce(F.col("within_168h"), F.lit(False))).alias("_in168"))
         .withColumn("_credited", F.lit(True))

@@ -5,9 +5,8 @@ exploded into their targets (three category levels and their deals) and the
 latest touch per target comes from a bucketed as-of lookup; the winners are then
 recovered with an equi-join on target and time, which keeps every tie.
 
-``join_prior_touches`` and ``match_targets_by_predicate`` build the explicit
-touch/order pairs; they answer their own questions (and check the fast path),
-and are not used by the report.
+``join_prior_touches`` and ``match_targets`` list explicit touch/order pairs. They answer
+their own questions and are not used by the report.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from clickcredit.config import AttributionConfig
 from clickcredit.functions.labels import safe_int
 from clickcredit.functions.money import order_gmv
-from clickcredit.functions.targets import CATEGORY_LEVELS, in_deals, order_targets
+from clickcredit.functions.targets import CATEGORY_LEVELS, order_targets
 from clickcredit.functions.times import elapsed_hours
 from clickcredit.operators.asof import asof_latest
 from clickcredit.operators.touches import TOUCH_COLUMNS, TOUCH_KEYS
@@ -108,38 +107,6 @@ def join_prior_touches(touches: DataFrame, orders: DataFrame) -> DataFrame:
     return touches.join(o, cond, "inner").select(PAIR_COLUMNS).distinct()
 
 
-def target_matches(touch: dict[str, Column], order: dict[str, Column]) -> Column:
-    """The four-way either-or target test: deal in deals, or equal category level."""
-    num = safe_int(touch["target_id"])
-    kind = touch["target_type"]
-    return (
-        ((kind == F.lit("DEAL")) & in_deals(num, order["deals"]))
-        | ((kind == F.lit("L1")) & (num == order["id_l1"]))
-        | ((kind == F.lit("L2")) & (num == order["id_l2"]))
-        | ((kind == F.lit("L3")) & (num == order["id_l3"]))
-    )
-
-
-def match_targets_by_predicate(touches: DataFrame, orders: DataFrame) -> DataFrame:
-    """Prior-touch pairs filtered by the either-or target test (the pairwise form)."""
-    o = orders.select(
-        F.col("visitor_id").alias("o_visitor_id"),
-        F.col("site").alias("o_site"),
-        *PAIR_ORDER_COLUMNS,
-        "deals",
-        "id_l1",
-        "id_l2",
-        "id_l3",
-    )
-    cond = (
-        (F.col("visitor_id") == F.col("o_visitor_id"))
-        & (F.col("site") == F.col("o_site"))
-        & (F.col("touch_time") <= F.col("track_time"))
-    )
-    cols = {c: F.col(c) for c in ["target_id", "target_type", "deals", "id_l1", "id_l2", "id_l3"]}
-    return touches.join(o, cond, "inner").where(target_matches(cols, cols)).select(PAIR_COLUMNS).distinct()
-
-
 def match_targets(touches: DataFrame, orders: DataFrame) -> DataFrame:
     """Prior-touch pairs whose touch points at the order's category level or deal.
 
@@ -167,12 +134,6 @@ def match_targets(touches: DataFrame, orders: DataFrame) -> DataFrame:
     return t.join(o, cond, "inner").select(PAIR_COLUMNS).distinct()
 
 
-def last_touch_by_rank(matches: DataFrame) -> DataFrame:
-    """Per order, the matching pairs with the latest touch time, ties kept (rank form)."""
-    w = Window.partitionBy("order_id").orderBy(F.col("touch_time").desc())
-    return matches.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank").distinct()
-
-
 def winning_touches(touches: DataFrame, orders: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Winning (touch, order row) pairs: the latest matching touch per order, ties kept.
 
@@ -219,33 +180,30 @@ def _any_null(cols: list[str]) -> Column:
     return cond
 
 
-def attach_credit(touches: DataFrame, credits: DataFrame, credit_columns: list[str]) -> DataFrame:
-    """Every touch joined to credits equal to it on the eight touch keys; uncredited touches kept once.
+def with_uncredited(touches: DataFrame, credited: DataFrame) -> DataFrame:
+    """``credited`` rows, and every touch that none of them equals on the eight touch keys.
 
-    Plain equality: a NULL key matches nothing. The left join is written as an
-    inner join (credited touches) plus an anti join against the distinct credited
-    keys (the rest), so a touch that won very many orders is a skewed inner-join
-    key that adaptive execution can split, rather than the build side of an
-    outer join. Touches with a NULL key skip both joins. Credits are made
-    distinct on the keys and their own columns first, so touches that differ only
-    in session never multiply each other.
+    Credited rows already hold their touch's columns, so touches are not joined to them. The
+    remaining touches get NULLs in the other columns. A NULL key equals nothing: touches with
+    one skip the join.
     """
-    c = credits.select(*TOUCH_KEYS, *credit_columns).distinct()
-    joinable = touches.where(~_any_null(TOUCH_KEYS))
-    unjoinable = touches.where(_any_null(TOUCH_KEYS))
-    credited = joinable.join(c, TOUCH_KEYS, "inner")
-    uncredited = joinable.join(c.select(*TOUCH_KEYS).distinct(), TOUCH_KEYS, "left_anti").unionByName(unjoinable)
-    empty = [F.lit(None).cast(c.schema[col].dataType).alias(col) for col in credit_columns]
-    return credited.select(*TOUCH_COLUMNS, *credit_columns).unionByName(uncredited.select(*TOUCH_COLUMNS, *empty))
-
-
-def detail_from_wins(touches: DataFrame, wins: DataFrame, cfg: AttributionConfig) -> DataFrame:
-    """The detail rows of ``touches`` given winning (touch, order row) pairs."""
-    detail = attach_credit(touches, wins, DETAIL_ORDER_COLUMNS)
+    with_null = _any_null(TOUCH_KEYS)
+    rest = touches.where(~with_null).join(credited.select(*TOUCH_KEYS).distinct(), TOUCH_KEYS, "left_anti")
+    uncredited = rest.unionByName(touches.where(with_null)).select(*TOUCH_COLUMNS)
+    return credited.unionByName(uncredited, allowMissingColumns=True)
+
+
+def creditable(wins: DataFrame) -> DataFrame:
+    """Winners whose touch keys are all known; the others earn their order for nobody."""
+    return wins.where(~_any_null(TOUCH_KEYS))
+
+
+def credited_rows(wins: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Each credited touch with each order it won, the order's GMV and the horizon flags."""
     hours = elapsed_hours(F.col("touch_time"), F.col("track_time"))
-    return detail.select(
-        *TOUCH_COLUMNS,
-        *DETAIL_ORDER_COLUMNS,
+    rows = creditable(wins).select(*TOUCH_COLUMNS, *DETAIL_ORDER_COLUMNS).distinct()
+    return rows.select(
+        "*",
         order_gmv(F.col("gmv_flag"), F.col("qty"), F.col("unit_price"), F.col("usd_ratio")).alias("gmv"),
         *[(hours <= F.lit(h)).alias(f"within_{h}h") for h in cfg.horizons],
     )
@@ -253,4 +211,4 @@ def detail_from_wins(touches: DataFrame, wins: DataFrame, cfg: AttributionConfig
 
 def attribution_detail(touches: DataFrame, orders: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Every touch once per order it wins, or once with NULL order fields; GMV and horizon flags."""
-    return detail_from_wins(touches, winning_touches(touches, orders, cfg), cfg)
+    return with_uncredited(touches, credited_rows(winning_touches(touches, orders, cfg), cfg))

@@ -1,12 +1,14 @@
 """The attribution report: sessions, and credited transactions, buyers, items and GMV per horizon.
 
-Distinct counts per horizon are not computed as twelve ``COUNT(DISTINCT IF(...))``
-(Spark would copy every detail row once per distinct aggregate). Horizons are
-nested, so an entity counts within H exactly when its smallest elapsed hours in
-the group are at most H. Each detail row is therefore expanded into at most five
-rows (session, transaction, buyer, item, and one carrying GMV), reduced per
-(group, kind, value) to the smallest hours, then summed per group: two shuffles,
-both combined map-side, whatever the group sizes.
+Touches and credited rows are counted apart. Sessions come straight from the touches.
+Outcomes come from the credited rows, which are few: horizons are nested, so an entity counts
+within H exactly when its smallest elapsed hours in the group are at most H. Each credited row
+is expanded into its transaction, buyer, item and touch, reduced per (group, kind, value) to
+the smallest hours, then summed per group. The two small results are joined by group.
+
+A group's GMV is the sum over all its touches, where a touch without an order adds 0. It is
+NULL only if every touch was credited and no order's value is known, so the number of
+credited touches is compared with the number of touches.
 """
 
 from __future__ import annotations
@@ -16,97 +18,76 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.money import MONEY
 from clickcredit.functions.times import elapsed_hours
+from clickcredit.operators.touches import TOUCH_COLUMNS
 
 GROUP_KEYS = ["event_label", "platform", "site", "session_date"]
 OUT_KEYS = ["event_label", "platform", "site", "event_date"]
+HORIZONS = (24, 48, 72, 168)
 
-_SESSION, _TXN, _BUYER, _ITEM, _GMV = "s", "t", "b", "i", "g"
 
-
-def _hours(detail: DataFrame) -> Column:
-    return elapsed_hours(F.col("touch_time"), F.col("track_time"))
-
-
-def _entity_rows(
-    detail: DataFrame, horizons: tuple[int, ...], with_gmv: bool, keys: list[str] = GROUP_KEYS
-) -> DataFrame:
-    """Expand each detail row into its session, credited entities and one group row.
-
-    The group row (kind ``g``, no value) guarantees every group survives and, with
-    ``with_gmv``, carries the row's GMV terms per horizon.
-    """
-    hours = _hours(detail)
-    credited = hours <= F.lit(max(horizons))
-    null_hours = F.lit(None).cast("bigint")
+def _outcomes(credited: DataFrame, horizons: tuple[int, ...], keys: list[str]) -> DataFrame:
+    """Per group: credited entities and GMV within each horizon, and how many touches were credited."""
+    hours = elapsed_hours(F.col("touch_time"), F.col("track_time"))
+    in_reach = hours <= F.lit(max(horizons))
 
     def entry(kind: str, value: Column, h: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), value.alias("value"), h.alias("hours"))
 
-    entries = [
-        entry(_SESSION, F.col("session_id"), null_hours),
-        entry(_TXN, F.when(credited, F.col("transaction_id")), hours),
-        entry(_BUYER, F.when(credited, F.col("buyer_id").cast("string")), hours),
-        entry(_ITEM, F.when(credited, F.col("item_key")), hours),
-        entry(_GMV, F.lit(None).cast("string"), null_hours),
+    entries = F.array(
+        entry("transactions", F.when(in_reach, F.col("transaction_id")), hours),
+        entry("buyers", F.when(in_reach, F.col("buyer_id").cast("string")), hours),
+        entry("items", F.when(in_reach, F.col("item_key")), hours),
+        entry("touches", F.to_json(F.struct(*TOUCH_COLUMNS)), hours),
+    )
+    is_touch = F.col("e.kind") == "touches"
+    rows = credited.select(*keys, "gmv", F.explode(entries).alias("e")).where("e.value is not null")
+    terms = [
+        F.sum(F.when(is_touch, F.when(F.col("e.hours") <= h, F.col("gmv")).otherwise(F.lit(0).cast(MONEY)))).alias(f"gmv_{h}h")
+        for h in horizons
     ]
-    gmv_terms = {
-        f"_gmv_{h}": F.when(hours <= F.lit(h), F.col("gmv")).otherwise(F.lit(0).cast(MONEY)) for h in horizons
-    } if with_gmv else {}
-    exploded = detail.select(
-        *keys, *[v.alias(k) for k, v in gmv_terms.items()], F.explode(F.array(*entries)).alias("e")
+    reduced = rows.groupBy(*keys, F.col("e.kind").alias("kind"), F.col("e.value").alias("value")).agg(
+        F.min("e.hours").alias("hours"), *terms
     )
-    is_group_row = F.col("e.kind") == F.lit(_GMV)
-    return exploded.where(is_group_row | F.col("e.value").isNotNull()).select(
-        *keys,
-        "e.kind",
-        "e.value",
-        "e.hours",
-        *[F.when(is_group_row, F.col(k)).alias(k) for k in gmv_terms],
+    counts = [
+        F.count(F.when((F.col("kind") == kind) & (F.col("hours") <= h), F.lit(1))).alias(f"{kind}_{h}h")
+        for h in horizons
+        for kind in ("transactions", "buyers", "items")
+    ]
+    return reduced.groupBy(*keys).agg(
+        *counts,
+        *[F.sum(f"gmv_{h}h").alias(f"gmv_{h}h") for h in horizons],
+        F.count(F.when(F.col("kind") == "touches", F.lit(1))).alias("credited_touches"),
     )
 
 
-def _reduce_entities(
-    rows: DataFrame, horizons: tuple[int, ...], with_gmv: bool, keys: list[str] = GROUP_KEYS
-) -> DataFrame:
-    aggs = [F.min("hours").alias("hours")]
-    if with_gmv:
-        aggs += [F.sum(f"_gmv_{h}").alias(f"_gmv_{h}") for h in horizons]
-    return rows.groupBy(*keys, "kind", "value").agg(*aggs)
-
-
-def _count_within(kind: str, h: int) -> Column:
-    return F.sum(F.when((F.col("kind") == F.lit(kind)) & (F.col("hours") <= F.lit(h)), F.lit(1)).otherwise(F.lit(0)))
-
-
-def _count_columns(horizons: tuple[int, ...]) -> list[Column]:
-    cols = []
+def _grouped(touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...], keys: list[str], sessions: Column) -> DataFrame:
+    """Sessions of every group of touches, with the group's outcomes (0 without any)."""
+    clicked = touches.groupBy(*keys).agg(sessions.cast("bigint").alias("total_sessions"), F.count("*").alias("all_touches"))
+    # Credited touches have no NULL key, so groups with one match nothing, as they should.
+    both = clicked.join(_outcomes(credited, horizons, keys), keys, "left")
+    some_uncredited = F.col("all_touches") > F.coalesce("credited_touches", F.lit(0))
+    columns = []
     for h in horizons:
-        cols += [
-            _count_within(_TXN, h).cast("bigint").alias(f"transactions_{h}h"),
-            _count_within(_BUYER, h).cast("bigint").alias(f"buyers_{h}h"),
-            _count_within(_ITEM, h).cast("bigint").alias(f"items_{h}h"),
-        ]
-    return cols
-
-
-def _sessions_column() -> Column:
-    return F.count(F.when(F.col("kind") == F.lit(_SESSION), F.lit(1))).cast("bigint").alias("total_sessions")
+        columns += [F.coalesce(f"{kind}_{h}h", F.lit(0)).cast("bigint").alias(f"{kind}_{h}h") for kind in ("transactions", "buyers", "items")]
+        gmv = F.when(some_uncredited, F.coalesce(f"gmv_{h}h", F.lit(0).cast(MONEY))).otherwise(F.col(f"gmv_{h}h"))
+        columns.append(gmv.cast(MONEY).alias(f"gmv_{h}h"))
+    return both.select(*keys, "total_sessions", *columns)
 
 
-def _gmv_column(h: int) -> Column:
-    return F.round(F.max(F.when(F.col("kind") == F.lit(_GMV), F.col(f"_gmv_{h}"))), 2).cast(MONEY).alias(f"gmv_{h}h")
-
+def attribution_report(
+    touches: DataFrame,
+    credited: DataFrame,
+    horizons: tuple[int, ...] = HORIZONS,
+    sessions: Column | None = None,
+) -> DataFrame:
+    """Per label, platform, market and session date: the 21 report columns.
 
-def attribution_report(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168)) -> DataFrame:
-    """Per label, platform, market and session date: the 21 report columns."""
-    reduced = _reduce_entities(_entity_rows(detail, horizons, True), horizons, True)
-    aggs = [_sessions_column()]
-    for h in horizons:
-        aggs += [c for c in _count_columns((h,))]
-        aggs.append(_gmv_column(h))
-    return reduced.groupBy(*GROUP_KEYS).agg(*aggs).withColumnRenamed("session_date", "event_date").select(
-        *OUT_KEYS, "total_sessions", *[c for h in horizons for c in _horizon_names(h)]
-    )
+    ``touches`` are distinct landing touches and ``credited`` the rows of those that earned an
+    order. ``sessions`` replaces the exact distinct count of ``session_id``.
+    """
+    exact = F.count_distinct("session_id")
+    grouped = _grouped(touches, credited, horizons, GROUP_KEYS, exact if sessions is None else sessions)
+    return grouped.withColumnRenamed("session_date", "event_date")
 
 
 def _horizon_names(h: int) -> list[str]:
@@ -125,70 +106,26 @@ def count_sessions(touches: DataFrame) -> DataFrame:
     )
 
 
-def count_by_horizon(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168)) -> DataFrame:
-    """Distinct credited transactions, buyers and items per group within each horizon."""
-    rows = _entity_rows(detail, horizons, False).where(F.col("kind") != F.lit(_SESSION))
-    reduced = _reduce_entities(rows, horizons, False)
-    return (
-        reduced.groupBy(*GROUP_KEYS)
-        .agg(*_count_columns(horizons))
-        .withColumnRenamed("session_date", "event_date")
-        .select(*OUT_KEYS, *[c for h in horizons for c in _horizon_names(h)[:3]])
-    )
+def count_by_horizon(report: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """The report's distinct credited transactions, buyers and items."""
+    return report.select(*OUT_KEYS, *[c for h in horizons for c in _horizon_names(h)[:3]])
 
 
-def gmv_by_horizon(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168)) -> DataFrame:
-    """Credited GMV per group within each horizon: sum of rounded order GMV, rounded again."""
-    hours = _hours(detail)
-    aggs = [
-        F.round(F.sum(F.when(hours <= F.lit(h), F.col("gmv")).otherwise(F.lit(0).cast(MONEY))), 2)
-        .cast(MONEY)
-        .alias(f"gmv_{h}h")
-        for h in horizons
-    ]
-    return detail.groupBy(*GROUP_KEYS).agg(*aggs).withColumnRenamed("session_date", "event_date").select(
-        *OUT_KEYS, *[f"gmv_{h}h" for h in horizons]
-    )
+def gmv_by_horizon(report: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """The report's credited GMV."""
+    return report.select(*OUT_KEYS, *[f"gmv_{h}h" for h in horizons])
 
 
 def approx_attribution_report(
-    detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168), rsd: float = 0.02
+    touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS, rsd: float = 0.02
 ) -> DataFrame:
-    """The report with the session count estimated by HyperLogLog++; GMV stays exact.
-
-    Sessions are the one high-cardinality distinct count, and estimating it avoids
-    shuffling (group, session) pairs: each task ships one sketch per group. The
-    credited transactions, buyers and items are few (only touches that earned an
-    order), so they keep the exact smallest-hours reduction, whose values are
-    within any tolerance. ``rsd`` 0.02 keeps a sketch near 3 KB (HyperLogLog++
-    buffers are dense), and small counts, the common case per group, are near
-    exact.
+    """The report with sessions estimated by HyperLogLog++; the rest stays exact.
+
+    Sessions are the one distinct count over all touches. Estimating it sends one sketch per
+    task and group instead of every (group, session) pair.
     """
-    credited = _reduce_entities(
-        _entity_rows(detail, horizons, True).where(F.col("kind") != F.lit(_SESSION)), horizons, True
-    )
-    sessions = detail.select(
-        *GROUP_KEYS,
-        F.lit(_SESSION).alias("kind"),
-        F.col("session_id").alias("value"),
-        F.lit(None).cast("bigint").alias("hours"),
-        *[F.lit(None).cast(MONEY).alias(f"_gmv_{h}") for h in horizons],
-    )
-    aggs = [
-        F.approx_count_distinct(F.when(F.col("kind") == F.lit(_SESSION), F.col("value")), rsd)
-        .cast("bigint")
-        .alias("total_sessions")
-    ]
-    for h in horizons:
-        aggs += _count_columns((h,))
-        aggs.append(_gmv_column(h))
-    return (
-        credited.unionByName(sessions)
-        .groupBy(*GROUP_KEYS)
-        .agg(*aggs)
-        .withColumnRenamed("session_date", "event_date")
-        .select(*OUT_KEYS, "total_sessions", *[c for h in horizons for c in _horizon_names(h)])
-    )
+    sessions = F.greatest(F.approx_count_distinct("session_id", rsd), F.lit(1))
+    return attribution_report(touches, credited, horizons, sessions)
 
 
 def approx_session_counts(touches: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -201,25 +138,45 @@ def approx_session_counts(touches: DataFrame, rsd: float = 0.02) -> DataFrame:
     )
 
 
-def label_conversion_rates(detail: DataFrame, horizons: tuple[int, ...] = (24, 48, 72, 168)) -> DataFrame:
+def label_conversion_rates(touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
     """Per landing label and market over the window: clicking sessions, credited transactions
     within each horizon, and transactions per session.
 
-    Distinct counts over the whole window cannot be summed from daily report rows,
-    so they are reduced from the detail with the same smallest-hours method.
+    Distinct counts over the whole window cannot be summed from daily report rows.
     """
     keys = ["event_label", "site"]
-    reduced = _reduce_entities(_entity_rows(detail, horizons, False, keys), horizons, False, keys)
-    aggs = [_sessions_column()]
-    for h in horizons:
-        aggs.append(_count_within(_TXN, h).cast("bigint").alias(f"transactions_{h}h"))
-    out = reduced.groupBy(*keys).agg(*aggs)
-    rates = [
-        (F.col(f"transactions_{h}h") / F.col("total_sessions")).alias(f"conversion_{h}h") for h in horizons
-    ]
+    out = _grouped(touches, credited, horizons, keys, F.count_distinct("session_id"))
     return out.select(
         *keys,
         "total_sessions",
         *[f"transactions_{h}h" for h in horizons],
-        *rates,
+        *[(F.col(f"transactions_{h}h") / F.col("total_sessions")).alias(f"conversion_{h}h") for h in horizons],
+    )
+
+
+def restatement_diff(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each group of one report differs from the same group of another.
+
+    ``status`` is ``added``, ``removed``, ``changed`` or ``unchanged``. Every measure comes with
+    its value before and after and the change; a group that a report lacks counts as 0 there, and
+    an unknown value makes the change unknown. NULL keys equal each other.
+    """
+    measures = [c for c in after.columns if c not in OUT_KEYS]
+    sides = [
+        side.select(*OUT_KEYS, F.struct(*measures).alias(own), F.lit(None).cast(side.select(F.struct(*measures)).schema[0].dataType).alias(other))
+        for side, own, other in ((before, "before", "after"), (after, "after", "before"))
+    ]
+    # Each report has a group once, so the only value that is not NULL is the group's.
+    both = sides[0].unionByName(sides[1]).groupBy(*OUT_KEYS).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+    same = F.lit(True)
+    columns = []
+    for name in measures:
+        old, new = F.col(f"before.{name}"), F.col(f"after.{name}")
+        same = same & old.eqNullSafe(new)
+        zero = F.lit(0).cast(after.schema[name].dataType)
+        change = F.when(F.col("after").isNull(), zero).otherwise(new) - F.when(F.col("before").isNull(), zero).otherwise(old)
+        columns += [old.alias(f"{name}_before"), new.alias(f"{name}_after"), change.cast(after.schema[name].dataType).alias(f"{name}_change")]
+    status = (
+        F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").when(same, "unchanged").otherwise("changed")
     )
+    return both.select(*OUT_KEYS, status.alias("status"), *columns)

@@ -1,8 +1,11 @@
 -- needs: landing_touches, last_touch
-SELECT DISTINCT h.session_id, h.session_date, h.touch_time, h.site, h.visitor_id, h.event_label, h.platform,
-       h.target_type, h.target_id, a.order_id, a.transaction_id
-FROM landing_touches h
-LEFT JOIN last_touch a
-  ON h.session_date = a.session_date AND h.touch_time = a.touch_time AND h.site = a.site
- AND h.visitor_id = a.visitor_id AND h.event_label = a.event_label AND h.platform = a.platform
- AND h.target_id = a.target_id AND h.target_type = a.target_type
+WITH credited AS (
+    SELECT DISTINCT session_id, session_date, touch_time, site, visitor_id, event_label, platform, target_type, target_id,
+           order_id, transaction_id
+    FROM last_touch
+    WHERE platform IS NOT NULL
+)
+FROM credited
+UNION ALL BY NAME
+SELECT * FROM landing_touches
+ANTI JOIN credited USING (session_date, touch_time, site, visitor_id, event_label, platform, target_type, target_id)

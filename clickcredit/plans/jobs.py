@@ -232,7 +232,7 @@ def last_touch(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 def attach_credit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Every touch joined on its eight keys to the winning credits, uncredited touches kept."""
     p = plan(spark, data_dir, as_of)
-    joined = credit.attach_credit(p.credit_touches, p.last_touch, ["order_id", "transaction_id"])
+    joined = credit.with_uncredited(p.credit_touches, credit.creditable(p.last_touch))
     return joined.select(
         "session_id",
         "session_date",
@@ -267,23 +267,23 @@ def count_sessions(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def count_by_horizon(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return report.count_by_horizon(p.detail, p.cfg.horizons)
+    return report.count_by_horizon(p.report, p.cfg.horizons)
 
 
 def gmv_by_horizon(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return report.gmv_by_horizon(p.detail, p.cfg.horizons)
+    return report.gmv_by_horizon(p.report, p.cfg.horizons)
 
 
 def approx_attribution_report(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return report.approx_attribution_report(p.detail, p.cfg.horizons)
+    return report.approx_attribution_report(p.credit_touches, p.credited, p.cfg.horizons)
 
 
 def label_conversion_rates(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """Per landing label and market: sessions, credited transactions and conversion per horizon."""
     p = plan(spark, data_dir, as_of)
-    return report.label_conversion_rates(p.detail, p.cfg.horizons)
+    return report.label_conversion_rates(p.credit_touches, p.credited, p.cfg.horizons)
 
 
 def approx_session_counts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -463,7 +463,7 @@ def horizon_flags(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
 
 def unattributed_orders(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return audits.unattributed_orders(p.credit_orders, p.detail, p.last_touch)
+    return audits.unattributed_orders(p.credit_orders, p.credited, p.last_touch)
 
 
 def reconciliation_misses(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -495,7 +495,7 @@ def daily_order_gmv(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame
 
 def attribution_coverage(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     p = plan(spark, data_dir, as_of)
-    return audits.attribution_coverage(p.credit_orders, p.detail)
+    return audits.attribution_coverage(p.credit_orders, p.credited)
 
 
 def input_drop_audit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -660,3 +660,12 @@ def report_backfill_history(
     runs = [p.report.select(F.lit(p.cfg.as_of).alias("as_of"), "*") for p in daily_plans(inputs, base, days)]
     return reduce(DataFrame.unionByName, runs)
 
+
+def report_restatement_diff(spark: SparkSession, data_dir: str, as_of=None, previous_as_of=None) -> DataFrame:
+    """How the report of ``as_of`` changes what the run of ``previous_as_of`` (by default the day before) published."""
+    inputs = _inputs(spark, data_dir)
+    base = AttributionConfig() if as_of is None else AttributionConfig().with_as_of(as_of)
+    after = AttributionPlan.build(inputs, base).cfg.as_of
+    before = as_date(previous_as_of) if previous_as_of is not None else after - dt.timedelta(days=1)
+    earlier, later = daily_plans(inputs, base, [before, after])
+    return report.restatement_diff(earlier.report, later.report)

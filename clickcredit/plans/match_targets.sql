@@ -1,13 +1,10 @@
--- needs: landing_touches, reconciled_orders
-WITH touches AS (
-    SELECT *, CASE WHEN regexp_full_match(target_id, '[+-]?[0-9]+') THEN TRY_CAST(target_id AS BIGINT) END AS target_num
+-- needs: landing_touches, order_targets
+SELECT DISTINCT session_id, session_date, touch_time, site, visitor_id, event_label, platform, target_type, target_id,
+       order_id, transaction_id, tracking_session_id, checkout_type, track_time
+FROM order_targets
+JOIN (
+    SELECT *, TRY_CAST(target_id AS BIGINT) AS target_num
     FROM landing_touches
-)
-SELECT DISTINCT h.session_id, h.session_date, h.touch_time, h.site, h.visitor_id, h.event_label, h.platform,
-       h.target_type, h.target_id, o.order_id, o.transaction_id, o.tracking_session_id, o.checkout_type, o.track_time
-FROM touches h
-JOIN reconciled_orders o ON h.visitor_id = o.visitor_id AND h.site = o.site AND h.touch_time <= o.track_time
-WHERE (h.target_type = 'DEAL' AND list_contains(o.deals, h.target_num))
-   OR (h.target_type = 'L1' AND h.target_num = o.id_l1)
-   OR (h.target_type = 'L2' AND h.target_num = o.id_l2)
-   OR (h.target_type = 'L3' AND h.target_num = o.id_l3)
+    WHERE regexp_full_match(target_id, '[+-]?[0-9]+')
+) AS clicks USING (visitor_id, site, target_type, target_num)
+WHERE touch_time <= track_time

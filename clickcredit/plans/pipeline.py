@@ -29,15 +29,16 @@ from clickcredit.sources.tables import InputTables
 def resolve_as_of(inputs: InputTables, cfg: AttributionConfig) -> AttributionConfig:
     """Pin ``as_of``: as given, else the day after the newest session date.
 
-    The newest date is one small aggregate over the ``date`` column (the scan
-    reads only that column).
+    A date counts only if the day before it has sessions too, so that a row dated far in the
+    future cannot move the window away from the data. The scan reads only the dates.
     """
     if cfg.as_of is not None:
         return cfg
-    newest = inputs.web_sessions.agg(F.max("date").alias("d")).first()["d"]
-    if newest is None:
+    dates = {row["date"] for row in inputs.web_sessions.select("date").where("date is not null").distinct().collect()}
+    if not dates:
         raise ValueError("web_sessions holds no dated rows; pass as_of explicitly")
-    return cfg.with_as_of(newest + dt.timedelta(days=1))
+    followed = {day for day in dates if day - dt.timedelta(days=1) in dates}
+    return cfg.with_as_of(max(followed or dates) + dt.timedelta(days=1))
 
 
 @dataclass
@@ -133,14 +134,20 @@ class AttributionPlan:
     def last_touch(self) -> DataFrame:
         return self.wins.select(credit.PAIR_COLUMNS).distinct()
 
+    @cached_property
+    def credited(self) -> DataFrame:
+        """The detail rows of touches that earned an order; few, and used by every result below."""
+        rows = credit.credited_rows(self.wins, self.cfg)
+        return materialize(rows) if self.materialize else rows
+
     @cached_property
     def detail(self) -> DataFrame:
-        return credit.detail_from_wins(self.credit_touches, self.wins, self.cfg)
+        return credit.with_uncredited(self.credit_touches, self.credited)
 
     # Report ----------------------------------------------------------------
     @cached_property
     def report(self) -> DataFrame:
-        return report.attribution_report(self.detail, self.cfg.horizons)
+        return report.attribution_report(self.credit_touches, self.credited, self.cfg.horizons)
 
 
 def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]) -> list[AttributionPlan]:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +29,28 @@ def default_location(spark: SparkSession, table: str) -> str:
 
 
 def clustered(report: DataFrame) -> DataFrame:
-    """One task per event date, rows sorted by market then platform inside it."""
-    return report.repartition(PARTITION_COLUMN).sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS)
+    """Rows dealt to tasks in storage order: by date, then market, platform and label.
+
+    A date with many rows spreads over several tasks and files, which are still in order.
+    """
+    order = [PARTITION_COLUMN, *CLUSTER_COLUMNS, "event_label"]
+    return report.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Run overwrites in ``static`` or ``dynamic`` mode, whatever the session's own setting.
+
+    A writer option would be stored with the table and reach later writes, and inserts
+    ignore it.
+    """
+    name = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(name)
+    spark.conf.set(name, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, previous)
 
 
 def set_description(spark: SparkSession, table: str, description: str) -> None:
@@ -46,14 +68,15 @@ def write_replace_partitioned(report: DataFrame, table: str, location: str | Non
     spark = report.sparkSession
     location = location or default_location(spark, table)
     staged = materialize(report)
-    laid_out = clustered(staged) if cluster else staged.repartition(PARTITION_COLUMN)
-    (
-        laid_out.write.mode("overwrite")
-        .format("parquet")
-        .partitionBy(PARTITION_COLUMN)
-        .option("path", location)
-        .saveAsTable(table)
-    )
+    laid_out = clustered(staged) if cluster else staged.repartitionByRange(PARTITION_COLUMN, "event_label")
+    with overwrite_mode(spark, "static"):
+        (
+            laid_out.write.mode("overwrite")
+            .format("parquet")
+            .partitionBy(PARTITION_COLUMN)
+            .option("path", location)
+            .saveAsTable(table)
+        )
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -80,14 +103,8 @@ def restate_partitions(report: DataFrame, table: str, dates: list[dt.date]) -> D
     fresh = materialize(report.where(F.col(PARTITION_COLUMN).between(F.lit(lo), F.lit(hi))))
     present = {r[PARTITION_COLUMN] for r in fresh.select(PARTITION_COLUMN).distinct().collect()}
     if present:
-        # insertInto takes the overwrite mode from the session, not from writer options.
-        mode_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(mode_conf)
-        spark.conf.set(mode_conf, "dynamic")
-        try:
+        with overwrite_mode(spark, "dynamic"):
             clustered(fresh).select(*columns).write.insertInto(table, overwrite=True)
-        finally:
-            spark.conf.set(mode_conf, previous)
     data_columns = [c for c in columns if c != PARTITION_COLUMN]
     empty_view = "_clickcredit_no_rows"
     spark.createDataFrame([], fresh.select(*data_columns).schema).createOrReplaceTempView(empty_view)

@@ -13,20 +13,29 @@ WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, a folder under the warehouse directory is used,
-    which on a cluster is shared storage as well.
+    Spark gives each application a new folder of its own there.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or os.path.join(
-        spark.conf.get(WAREHOUSE_CONF), "_checkpoints"
-    )
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
     return sc.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, the same in every application.
+
+    Without the setting it lies under the warehouse directory. On a cluster that must not be
+    a machine's own disk, which other machines cannot read.
+    """
+    configured = spark.conf.get(CHECKPOINT_CONF, None)
+    if configured:
+        return configured
+    warehouse = spark.conf.get(WAREHOUSE_CONF)
+    if warehouse.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all machines share")
+    return os.path.join(warehouse, "_checkpoints")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into the shared checkpoint folder and cut its lineage.
 
@@ -38,9 +47,8 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A named folder under the shared checkpoint folder for job-owned state."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, name)
+    """A named folder under the shared folder for job-owned state; a later application finds it again."""
+    return os.path.join(shared_dir(spark), name)
 
 
 def configure(spark: SparkSession) -> SparkSession:

@@ -16,10 +16,12 @@ and restarted from its checkpoint at any point; it returns its output table.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickcredit.config import AttributionConfig
 from clickcredit.functions.codes import normalize_code
@@ -29,7 +31,7 @@ from clickcredit.operators.orders import RECONCILED_COLUMNS
 from clickcredit.operators.report import GROUP_KEYS, OUT_KEYS
 from clickcredit.operators.touches import TOUCH_COLUMNS
 from clickcredit.plans.pipeline import AttributionPlan
-from clickcredit.session import configure
+from clickcredit.session import configure, materialize
 from clickcredit.sources.scans import analytics_scope
 from clickcredit.sources.tables import read_inputs
 from clickcredit.streaming.changelog import AppendStore, Changelog, join_null_safe
@@ -82,7 +84,7 @@ def stream_landing_touches(spark: SparkSession, data_dir: str, as_of=None, cfg:
     p = _batch_plan(spark, data_dir, as_of, cfg)
     root = state_dir(spark, "landing_touches", data_dir, p.cfg)
     out = os.path.join(root, "output")
-    rows = touches.landing_hit_rows(_scoped_sessions(read_stream(spark, data_dir, "web_sessions"), p.cfg), p.cfg)
+    rows = touches.landing_hit_rows(_scoped_sessions(read_stream(spark, data_dir, "web_sessions", p.cfg), p.cfg), p.cfg)
     deduped = (
         rows.withColumn("_day", _event_day("session_date"))
         .withWatermark("_day", f"{p.cfg.lookback_days + 1} days")
@@ -97,7 +99,7 @@ def stream_session_counts(spark: SparkSession, data_dir: str, as_of=None, cfg: A
     """Distinct sessions per report group, kept current as sessions arrive (upserted by group)."""
     p = _batch_plan(spark, data_dir, as_of, cfg)
     root = state_dir(spark, "session_counts", data_dir, p.cfg)
-    rows = touches.landing_hit_rows(_scoped_sessions(read_stream(spark, data_dir, "web_sessions"), p.cfg), p.cfg)
+    rows = touches.landing_hit_rows(_scoped_sessions(read_stream(spark, data_dir, "web_sessions", p.cfg), p.cfg), p.cfg)
     counts = (
         rows.select(*GROUP_KEYS, "session_id")
         .dropDuplicates([*GROUP_KEYS, "session_id"])
@@ -109,7 +111,9 @@ def stream_session_counts(spark: SparkSession, data_dir: str, as_of=None, cfg: A
     table = Changelog(spark, os.path.join(root, "counts"), OUT_KEYS, counts.schema)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        table.write(batch, batch, epoch)
+        counts_now = batch.persist()  # used more than once, and costly: it updates the state
+        table.write(counts_now, counts_now, epoch)
+        counts_now.unpersist()
 
     _run(counts.writeStream.outputMode("update").foreachBatch(upsert), os.path.join(root, "checkpoint"))
     return table.current()
@@ -129,7 +133,7 @@ class IncrementalAttribution:
     def __init__(self, spark: SparkSession, root: str, plan: AttributionPlan):
         self.spark = spark
         self.cfg = plan.cfg
-        self.transactions = plan.transactions
+        self.transactions = materialize(plan.transactions)
         wins_schema = (
             credit.winning_touches(plan.touches, plan.reconciled_orders, plan.cfg)
             .select(*TOUCH_COLUMNS, *DETAIL_ORDER_COLUMNS)
@@ -174,6 +178,7 @@ class IncrementalAttribution:
             .select("order_id")
             .distinct()
         )
+        matched = materialize(matched)
         affected = trx.join(matched, "order_id", "left_semi")
         all_tracked = self.tracked.rows(before_epoch=epoch + 1).distinct()
         rows = orders.reconciled_orders(orders.latest_tracking(orders.reconcile_purchases(affected, all_tracked)))
@@ -185,7 +190,7 @@ class IncrementalAttribution:
         rec = self.reconciled.current(epoch + 1)
         visitors = new_touches.select("visitor_id", "site").distinct()
         by_visitor = rec.join(visitors, ["visitor_id", "site"], "left_semi").select("order_id")
-        affected = by_visitor.unionByName(changed_orders.select("order_id")).distinct()
+        affected = materialize(by_visitor.unionByName(changed_orders.select("order_id")).distinct())
         order_rows = rec.join(affected, "order_id", "left_semi")
         their_touches = self.touches.rows(before_epoch=epoch + 1).join(
             order_rows.select("visitor_id", "site").distinct(), ["visitor_id", "site"], "left_semi"
@@ -205,20 +210,20 @@ class IncrementalAttribution:
             .distinct()
         )
         group_touches = join_null_safe(self.touches.rows(before_epoch=epoch + 1), groups, GROUP_KEYS, "left_semi")
-        detail = credit.detail_from_wins(group_touches, after, self.cfg)
-        rows = report.attribution_report(detail, self.cfg.horizons)
+        credited = credit.credited_rows(join_null_safe(after, groups, GROUP_KEYS, "left_semi"), self.cfg)
+        rows = report.attribution_report(group_touches, credited, self.cfg.horizons)
         self.report.write(rows, groups.withColumnRenamed("session_date", "event_date"), epoch)
 
 
 def _tagged_inputs(spark: SparkSession, data_dir: str, cfg: AttributionConfig, with_sessions: bool) -> DataFrame:
     """The tracking stream (and the session stream) as one stream of tagged rows."""
-    tracked = read_stream(spark, data_dir, "tracked_purchases")
+    tracked = read_stream(spark, data_dir, "tracked_purchases", cfg)
     tracked = tracked.where(analytics_scope(tracked, cfg)).select(
         *[c for c in TRACKED_COLUMNS if c != "item_id"], normalize_code(F.col("item_id")).alias("item_id")
     )
     parts = [tracked.select(F.lit("t").alias("_src"), F.struct(*TRACKED_COLUMNS).alias("t"))]
     if with_sessions:
-        sessions = _scoped_sessions(read_stream(spark, data_dir, "web_sessions"), cfg)
+        sessions = _scoped_sessions(read_stream(spark, data_dir, "web_sessions", cfg), cfg)
         parts.append(sessions.select(F.lit("s").alias("_src"), F.struct(*sessions.columns).alias("s")))
     if len(parts) == 1:
         return parts[0]
@@ -279,38 +284,38 @@ def stream_report_watermarked(
     """Emit each day's report rows once, when the event-time watermark passes the day's end plus the longest horizon.
 
     The watermark is the newest touch or tracking time seen, less
-    ``lateness_hours``. A day's rows are final once emitted; sessions of an
-    emitted day that arrive later are dropped, and later changes to its groups
-    are not emitted again. Returns the emitted rows.
+    ``lateness_hours``. A day is closed once the watermark has passed, whether or not it
+    had rows: sessions of a closed day that arrive later are dropped, and later changes to
+    its groups are not emitted again. Returns the emitted rows.
     """
     p = _batch_plan(spark, data_dir, as_of, cfg)
     root = state_dir(spark, "report_watermarked", data_dir, p.cfg)
     state = IncrementalAttribution(spark, os.path.join(root, "state"), p)
     final = AppendStore(spark, os.path.join(root, "final"), p.report.schema)
+    marks = AppendStore(spark, os.path.join(root, "watermarks"), T.StructType([T.StructField("watermark", T.TimestampNTZType())]))
     stream = _tagged_inputs(spark, data_dir, p.cfg, with_sessions=True)
     closing = F.expr(f"INTERVAL {24 + max(p.cfg.horizons) + lateness_hours} HOURS")
 
+    def closed_by(day: str, watermark: dt.datetime | None) -> F.Column:
+        if watermark is None:
+            return F.lit(False)
+        return F.col(day).cast("timestamp_ntz") + closing <= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz")
+
     def step(batch: DataFrame, epoch: int) -> None:
-        closed = final.rows(before_epoch=epoch).select("event_date").distinct()
-        sessions = batch.where(F.col("_src") == "s").select("s.*")
-        sessions = sessions.join(closed.withColumnRenamed("event_date", "date"), "date", "left_anti")
+        before = marks.rows(before_epoch=epoch).agg(F.max("watermark")).first()[0]
+        sessions = batch.where(F.col("_src") == "s").select("s.*").where(~closed_by("date", before))
         new_tracked = state.add_tracked(batch.where(F.col("_src") == "t").select("t.*"), epoch)
         changed = state.update_reconciled(new_tracked, epoch)
         new_touches = state.add_touches(sessions, epoch)
         affected = state.update_credits(new_touches, changed, epoch)
         state.update_report(new_touches, affected, epoch)
-        seen = state.touches.rows(before_epoch=epoch + 1).select(F.col("touch_time").alias("t")).unionByName(
-            state.tracked.rows(before_epoch=epoch + 1).select(F.col("track_time").alias("t"))
-        )
-        watermark = seen.agg(F.max("t").alias("w")).first()["w"]
-        if watermark is None:
-            return
-        due = (
-            state.report.current(epoch + 1)
-            .join(closed, "event_date", "left_anti")
-            .where(F.col("event_date").cast("timestamp_ntz") + closing <= F.lit(watermark.isoformat(sep=" ")).cast("timestamp_ntz"))
-        )
-        final.write(due, epoch)
+        times = new_touches.select(F.col("touch_time").alias("t")).unionByName(new_tracked.select(F.col("track_time").alias("t")))
+        newest = times.agg(F.max("t")).first()[0]
+        now = max((t for t in (before, newest) if t is not None), default=None)
+        if now is not None:
+            marks.write(spark.createDataFrame([(now,)], marks.schema), epoch)
+            due = closed_by("event_date", now) & ~closed_by("event_date", before)
+            final.write(state.report.current(epoch + 1).where(due), epoch)
 
     _run(stream.writeStream.foreachBatch(step), os.path.join(root, "checkpoint"))
     return final.rows()

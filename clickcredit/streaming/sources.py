@@ -21,13 +21,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, cfg: AttributionConfig) -> DataFrame:
     """An input as a stream of its files, in file order, with the declared schema.
 
     A table stored as a folder streams its files; a table stored as one file is
     picked out of ``data_dir`` by name.
     """
-    reader = spark.readStream.schema(input_schema(name)).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(input_schema(name)).option("maxFilesPerTrigger", cfg.files_per_batch)
     path = input_path(data_dir, name)
     if is_directory(spark, path):
         return reader.parquet(path)

@@ -6,6 +6,7 @@ from clickcredit.config import AttributionConfig
 from clickcredit.operators import credit
 from clickcredit.plans.pipeline import AttributionPlan
 from clickcredit.sources.tables import InputTables, read_inputs
+from tests.brute_force import latest_by_rank, match_all_pairs
 from tests.support import scale_dir, spark_rows
 
 
@@ -15,14 +16,14 @@ def plan(spark, scale="sf0.01", cfg=None):
 
 def test_as_of_lookup_equals_rank_over_all_pairs(spark):
     p = plan(spark)
-    by_rank = credit.last_touch_by_rank(credit.match_targets_by_predicate(p.touches, p.reconciled_orders))
+    by_rank = latest_by_rank(match_all_pairs(p.touches, p.reconciled_orders))
     assert spark_rows(p.last_touch) == spark_rows(by_rank.select(p.last_touch.columns))
 
 
 def test_target_keys_equal_either_or_test(spark):
     p = plan(spark)
     by_keys = credit.match_targets(p.touches, p.reconciled_orders)
-    by_test = credit.match_targets_by_predicate(p.touches, p.reconciled_orders)
+    by_test = match_all_pairs(p.touches, p.reconciled_orders)
     assert spark_rows(by_keys) == spark_rows(by_test)
 
 
@@ -83,7 +84,7 @@ def test_approximate_report_stays_within_tolerance(spark):
 
     p = plan(spark)
     exact = {tuple(r[:4]): r for r in p.report.collect()}
-    approx = {tuple(r[:4]): r for r in approx_attribution_report(p.detail).collect()}
+    approx = {tuple(r[:4]): r for r in approx_attribution_report(p.credit_touches, p.credited).collect()}
     assert set(exact) == set(approx)
     for key, e in exact.items():
         a = approx[key]

@@ -28,6 +28,24 @@ def test_refresh_replaces_the_table_and_keeps_layout(spark):
     assert spark_rows(again.select(expected.columns)) == first
 
 
+def test_dynamic_sessions_replace_the_whole_table_too(spark):
+    data = scale_dir("sf0.001")
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        for job in (jobs.refresh_attribution_report, jobs.write_report_partitions):
+            table = f"published_{job.__name__}"
+            job(spark, data, dt.date(2026, 3, 10), table=table)
+            out = job(spark, data, dt.date(2026, 3, 30), table=table)
+            assert spark_rows(out.select(jobs.attribution_report(spark, data).columns)) == spark_rows(
+                jobs.attribution_report(spark, data, dt.date(2026, 3, 30))
+            )
+        assert spark.conf.get(mode) == "dynamic"
+    finally:
+        spark.conf.set(mode, previous)
+
+
 def test_partitions_are_stored_ordered_by_site_then_platform(spark):
     data = scale_dir("sf0.01")
     table = "published_clustered"

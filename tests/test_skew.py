@@ -3,8 +3,8 @@
 import datetime as dt
 
 from clickcredit.config import AttributionConfig
-from clickcredit.operators import credit
 from clickcredit.plans.pipeline import AttributionPlan
+from tests.brute_force import latest_by_rank, match_all_pairs
 from tests.builders import AS_OF, HOUR_MS, hit, order, session, tables, tracked
 from tests.support import spark_rows
 
@@ -35,6 +35,6 @@ def test_hot_visitor_credit_equals_brute_force(spark):
         p = AttributionPlan.build(inputs, AttributionConfig(as_of=AS_OF, asof_bucket_hours=hours), materialize=False)
         touches = p.touches.collect()
         assert sum(r.visitor_id == HOT for r in touches) * 3 >= len(touches)
-        brute = credit.last_touch_by_rank(credit.match_targets_by_predicate(p.touches, p.reconciled_orders))
+        brute = latest_by_rank(match_all_pairs(p.touches, p.reconciled_orders))
         assert spark_rows(p.last_touch) == spark_rows(brute.select(p.last_touch.columns))
         assert p.last_touch.where(f"visitor_id = '{HOT}'").count() > 10
