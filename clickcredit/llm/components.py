@@ -23,9 +23,11 @@ def connected(links: DataFrame) -> DataFrame:
     while (now := _digest(edges)) != before:
         before = now
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low"))
+        # Both sides of the joins are plain tables, so that adaptive execution can split a node
+        # with very many links; it leaves a join alone that reads an aggregate's own partitions.
+        low = materialize(both.groupBy("a").agg(F.min("b").alias("low")))
         larger = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.least("low", "a").alias("b")).distinct()
-        low = larger.groupBy("a").agg(F.min("b").alias("low"))
+        low = materialize(larger.groupBy("a").agg(F.min("b").alias("low")))
         smaller = larger.join(low, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         edges = materialize(smaller.unionByName(low.select("a", F.col("low").alias("b"))).distinct())
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
