@@ -1,19 +1,19 @@
-"""Backward as-of lookup without pairs: the latest event at or before each probe.
+"""Backward as-of lookup without pairs: what happened up to each probe.
 
-For every probe row and its key, find the greatest event time that is at or
-before the probe time among events with the same key. No event/probe pairs are
+For every probe row and its key, find the number, the first and the latest time of the events
+at or before the probe time among events with the same key. No event/probe pairs are
 formed, so the cost is linear in events plus probes even for one huge key:
 
 1. Events and probes are tagged, unioned and cut into time buckets
    (``bucket_hours`` wide). Inside each (key, bucket), rows sorted by time
    (events before probes at equal times, so an equal time counts as earlier)
-   give each probe the latest event of its own bucket by a running maximum.
-2. Per (key, bucket), the latest event and whether probes are present is a plain
-   aggregate (combined map-side). A running maximum over each key's buckets then
-   gives every bucket holding probes the latest event of all earlier buckets.
+   give each probe the totals of its own bucket by running aggregates.
+2. Per (key, bucket), the totals and whether probes are present are a plain
+   aggregate (combined map-side). Running aggregates over each key's buckets then
+   give every bucket holding probes the totals of all earlier buckets.
    A key has at most one row per bucket, so this window is bounded by the time
    span, not by the data volume.
-3. Each probe takes the greater of the two.
+3. Each probe combines the two.
 
 A heavy key is thus spread over as many tasks as it has busy buckets; only the
 small per-bucket summary is ever grouped by key alone.
@@ -26,58 +26,82 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.times import hour_bucket
 
-_T, _B, _KIND, _BMAX, _HASPROBE, _CARRY = (
-    "_asof_t",
-    "_asof_b",
-    "_asof_kind",
-    "_asof_bmax",
-    "_asof_has_probe",
-    "_asof_carry",
-)
+_T, _B, _KIND, _HASPROBE = "_asof_t", "_asof_b", "_asof_kind", "_asof_has_probe"
 
+# Result column, how a set of events gives it, and how two results combine.
+_TOTALS = {
+    "events": (F.count, F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
+    "first_event": (F.min, F.min, F.least),
+    "latest_event": (F.max, F.max, F.greatest),
+}
 
-def asof_latest(
+
+def asof_totals(
     events: DataFrame,
     probes: DataFrame,
     keys: list[str],
     event_time: str,
     probe_time: str,
-    result: str,
     bucket_hours: int = 1,
+    inclusive: bool = True,
 ) -> DataFrame:
-    """``probes`` with ``result``: the latest ``event_time`` <= ``probe_time`` under equal ``keys``.
+    """``probes`` with ``events``, ``first_event`` and ``latest_event`` under equal ``keys``.
 
-    Probes with a NULL time, or without such an event, get NULL. Events with a
-    NULL time are ignored. Keys compare with plain equality, so NULL keys match
-    nothing.
+    Events count if their time is at or before the probe time, or only before it if not
+    ``inclusive``. Probes with a NULL time, or without such an event, get 0 events and NULL
+    times. Events with a NULL time are ignored. Keys compare with plain equality, so NULL keys
+    match nothing.
     """
+    is_probe = 1 if inclusive else -1
     pr = probes.withColumn(_T, F.col(probe_time))
     usable = F.col(_T).isNotNull() & _all_not_null(keys)
     ev = events.select(*keys, F.col(event_time).alias(_T)).where(usable).withColumn(_KIND, F.lit(0))
-    live = pr.where(usable).withColumn(_KIND, F.lit(1))
+    live = pr.where(usable).withColumn(_KIND, F.lit(is_probe))
     both = ev.unionByName(live, allowMissingColumns=True).withColumn(_B, hour_bucket(F.col(_T), bucket_hours))
     event_t = F.when(F.col(_KIND) == 0, F.col(_T))
 
     running = Window.partitionBy(*keys, _B).orderBy(_T, _KIND).rowsBetween(Window.unboundedPreceding, 0)
-    in_bucket = both.withColumn(result, F.max(event_t).over(running)).where(F.col(_KIND) == 1)
+    in_bucket = both.withColumns({name: total(event_t).over(running) for name, (total, _, _) in _TOTALS.items()}).where(
+        F.col(_KIND) == is_probe
+    )
 
     earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     carry = (
         both.groupBy(*keys, _B)
-        .agg(F.max(event_t).alias(_BMAX), F.max(_KIND).alias(_HASPROBE))
-        .withColumn(_CARRY, F.max(_BMAX).over(earlier))
-        .where((F.col(_HASPROBE) == 1) & F.col(_CARRY).isNotNull())
-        .select(*keys, _B, _CARRY)
+        .agg(
+            *[total(event_t).alias(f"_bucket_{name}") for name, (total, _, _) in _TOTALS.items()],
+            F.max(F.col(_KIND) != 0).alias(_HASPROBE),
+        )
+        .withColumns({f"_carry_{name}": merge(f"_bucket_{name}").over(earlier) for name, (_, merge, _) in _TOTALS.items()})
+        .where(F.col(_HASPROBE) & F.col("_carry_latest_event").isNotNull())
+        .select(*keys, _B, *[f"_carry_{name}" for name in _TOTALS])
     )
     answered = (
         in_bucket.join(carry, [*keys, _B], "left")
-        .withColumn(result, F.greatest(F.col(result), F.col(_CARRY)))
-        .drop(_T, _B, _KIND, _CARRY)
+        .withColumns({name: both_of(F.col(name), F.col(f"_carry_{name}")) for name, (_, _, both_of) in _TOTALS.items()})
+        .drop(_T, _B, _KIND, *[f"_carry_{name}" for name in _TOTALS])
+    )
+    no_time = F.lit(None).cast(ev.schema[_T].dataType)
+    dead = pr.where(~usable).drop(_T).withColumns(
+        {"events": F.lit(0).cast("bigint"), "first_event": no_time, "latest_event": no_time}
     )
-    dead = pr.where(~usable).drop(_T).withColumn(result, F.lit(None).cast(ev.schema[_T].dataType))
     return answered.unionByName(dead)
 
 
+def asof_latest(
+    events: DataFrame,
+    probes: DataFrame,
+    keys: list[str],
+    event_time: str,
+    probe_time: str,
+    result: str,
+    bucket_hours: int = 1,
+) -> DataFrame:
+    """``probes`` with ``result``: the latest ``event_time`` <= ``probe_time`` under equal ``keys``."""
+    totals = asof_totals(events, probes, keys, event_time, probe_time, bucket_hours)
+    return totals.withColumnRenamed("latest_event", result).drop("events", "first_event")
+
+
 def _all_not_null(cols: list[str]):
     cond = F.lit(True)
     for c in cols:

@@ -24,12 +24,12 @@ from clickcredit.functions.labels import label_target_id, label_target_type, saf
 from clickcredit.functions.money import order_gmv, revenue_from_micros
 from clickcredit.functions.targets import in_deals
 from clickcredit.functions.times import elapsed_hours, local_hit_time
-from clickcredit.operators import audits, credit, report, touches
+from clickcredit.operators import audits, credit, journeys, report, touches
 from clickcredit.operators.touches import explode_hits, is_landing_hit
 from clickcredit.plans import publish
 from clickcredit.plans.pipeline import AttributionPlan, daily_plans
 from clickcredit.session import configure
-from clickcredit.sources.scans import date_in_window, flatten_orders
+from clickcredit.sources.scans import date_in_window, flatten_orders, valid_orders
 from clickcredit.sources.tables import InputTables, read_inputs
 
 REPORT_TABLE = "landing_attribution"
@@ -563,6 +563,33 @@ def approx_top_labels(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return audits.approx_top_labels(plan(spark, data_dir, as_of).touches)
 
 
+# Beyond last-touch credit -----------------------------------------------------------
+
+
+def visitor_touch_paths(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per credited order and label: the visitor's touches before the credited one."""
+    p = plan(spark, data_dir, as_of)
+    return journeys.touch_paths(p.credit_touches, p.credit_orders, p.credited, p.cfg)
+
+
+def credit_model_comparison(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per market and label: what last-touch, first-touch and evenly shared credit give it."""
+    p = plan(spark, data_dir, as_of)
+    return journeys.credit_models(p.credit_touches, p.credit_orders, p.credited, p.cfg)
+
+
+def link_target_sales(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per market and category or deal: clicking sessions, sales, and sales that its links earned."""
+    p = plan(spark, data_dir, as_of)
+    return journeys.link_target_sales(p.credit_touches, p.credit_orders, p.credited)
+
+
+def new_buyer_credit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per market and label: credited buyers, and those whose first order came through it."""
+    p = plan(spark, data_dir, as_of)
+    return journeys.new_buyer_credit(p.credited, valid_orders(p.inputs.order_facts, p.cfg))
+
+
 # Published table ------------------------------------------------------------------
 
 

@@ -51,19 +51,24 @@ def flatten_orders(order_facts: DataFrame) -> list[Column]:
     ]
 
 
-def scan_orders(order_facts: DataFrame, cfg: AttributionConfig) -> DataFrame:
-    """Valid supermarket orders of the window and markets, flattened to 17 columns.
+def valid_orders(order_facts: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """Valid supermarket orders of the markets, of any date, flattened to 17 columns.
 
     The market code is trimmed and upper-cased before the test and output that way.
     """
     return (
-        order_facts.where(date_in_window(F.col("order_date"), cfg) & valid_order(order_facts, cfg))
+        order_facts.where(valid_order(order_facts, cfg))
         .withColumn("site", normalize_code(F.col("site")))
         .where(F.col("site").isin(cfg.market_codes))
         .select(flatten_orders(order_facts))
     )
 
 
+def scan_orders(order_facts: DataFrame, cfg: AttributionConfig) -> DataFrame:
+    """The valid orders of the window."""
+    return valid_orders(order_facts.where(date_in_window(F.col("order_date"), cfg)), cfg)
+
+
 def scan_packs(packs: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Distinct (pack_id, purchase_id) pairs of packs created inside the window."""
     return (

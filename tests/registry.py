@@ -57,4 +57,8 @@ WITH_REFERENCE_SQL = {
     "heavy_visitors": jobs.heavy_visitors,
     "touch_to_order_hours": jobs.touch_to_order_hours,
     "label_conversion_rates": jobs.label_conversion_rates,
+    "visitor_touch_paths": jobs.visitor_touch_paths,
+    "credit_model_comparison": jobs.credit_model_comparison,
+    "link_target_sales": jobs.link_target_sales,
+    "new_buyer_credit": jobs.new_buyer_credit,
 }
