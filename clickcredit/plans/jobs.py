@@ -657,6 +657,35 @@ def consistency_checks(published: DataFrame, cfg: AttributionConfig) -> DataFram
     ).select("r.rule", "r.violations")
 
 
+def publish_checked_report(
+    spark: SparkSession, data_dir: str, as_of=None, view: str = "landing_attribution_checked"
+) -> DataFrame:
+    """Build the report beside the published one and switch readers to it only if it passes.
+
+    It must break no rule of ``consistency_checks`` and have rows for every day of the window.
+    Otherwise readers keep the old report, and the new one is readable as ``<view>_rejected``.
+    If the very first report fails, nothing is published and this raises. Running again after a
+    stop builds a new table and ends in the same way.
+    """
+    p = plan(spark, data_dir, as_of)
+    table = publish.write_version(p.report, view, p.cfg.description)
+    broken = broken_rules(spark.table(table), p.cfg)
+    if not broken:
+        return publish.show_version(spark, view, table, p.cfg.description)
+    publish.show_rejected(spark, view, table, broken)
+    if not spark.catalog.tableExists(view):
+        raise ValueError(f"no report is published as {view}, and the new one breaks: {', '.join(broken)}")
+    return spark.table(view)
+
+
+def broken_rules(published: DataFrame, cfg: AttributionConfig) -> list[str]:
+    """Names of the rules that a report breaks; ``missing_days`` if a day of the window has no rows."""
+    lo, hi = cfg.window
+    broken = [r["rule"] for r in consistency_checks(published, cfg).where("violations > 0").collect()]
+    days = published.where(F.col("event_date").between(F.lit(lo), F.lit(hi))).agg(F.count_distinct("event_date")).first()[0]
+    return broken + (["missing_days"] if days < (hi - lo).days + 1 else [])
+
+
 def restate_recent_report_days(
     spark: SparkSession, data_dir: str, as_of=None, days: int = 7, table: str = REPORT_TABLE
 ) -> DataFrame:

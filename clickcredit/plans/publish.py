@@ -4,6 +4,9 @@ The report is computed and checkpointed first, so a failing run (for example a
 repeated device dimension) raises before the table is touched. The write is a
 static overwrite of the whole table, so dates that left the window disappear;
 restating recent days is a dynamic overwrite of only those partitions.
+
+``publish_version`` suits readers who must never meet a table being written: the published
+name is a view, every report is a new table, and one catalog change moves the view.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import datetime as dt
 import os
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +57,12 @@ def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
         spark.conf.set(name, previous)
 
 
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def set_description(spark: SparkSession, table: str, description: str) -> None:
-    literal = description.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = '{literal}')")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('comment' = {_literal(description)})")
 
 
 def table_description(spark: SparkSession, table: str) -> str | None:
@@ -90,6 +97,32 @@ def publish_report(
     return out
 
 
+def write_version(report: DataFrame, view: str, description: str = REPORT_DESCRIPTION) -> str:
+    """Write ``report`` as a new table beside what ``view`` shows; returns the table's name."""
+    table = f"{view}_{uuid4().hex}"
+    publish_report(report, table, description=description)
+    return table
+
+
+def show_version(spark: SparkSession, view: str, table: str, description: str = REPORT_DESCRIPTION) -> DataFrame:
+    """Let readers of ``view`` see ``table``, in one change of the catalog; returns the view.
+
+    ``CREATE OR REPLACE VIEW`` would drop the view first, so an existing one is altered. Tables
+    shown before stay, since readers may still be using them.
+    """
+    if spark.catalog.tableExists(view):
+        spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {table}")
+    else:
+        spark.sql(f"CREATE VIEW {view} COMMENT {_literal(description)} AS SELECT * FROM {table}")
+    return spark.table(view)
+
+
+def show_rejected(spark: SparkSession, view: str, table: str, broken: list[str]) -> None:
+    """Keep ``table`` readable as ``<view>_rejected``, with the rules it broke in ``broken_rules``."""
+    rules = _literal(", ".join(broken))
+    spark.sql(f"CREATE OR REPLACE VIEW {view}_rejected AS SELECT *, {rules} AS broken_rules FROM {table}")
+
+
 def restate_partitions(report: DataFrame, table: str, dates: list[dt.date]) -> DataFrame:
     """Replace exactly the ``dates`` partitions of ``table`` with ``report``'s rows for them.
 

@@ -6,7 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from clickcredit.config import REPORT_DESCRIPTION
+from clickcredit.config import REPORT_DESCRIPTION, AttributionConfig
 from clickcredit.plans import jobs, publish
 from tests.builders import AS_OF, golden_inputs, hit, session, tables, write_tables
 from tests.support import scale_dir, spark_rows
@@ -131,3 +131,57 @@ def test_backfill_equals_standalone_runs(spark):
     for day in (dt.date(2026, 3, 28), dt.date(2026, 3, 30)):
         one = jobs.attribution_report(spark, data, day)
         assert spark_rows(hist.where(f"as_of = DATE'{day}'").drop("as_of")) == spark_rows(one)
+
+
+def test_readers_switch_only_to_a_report_that_passes(spark, monkeypatch):
+    data = scale_dir("sf0.001")
+    view = "published_checked"
+    first, second = dt.date(2026, 3, 29), dt.date(2026, 3, 30)
+    with monkeypatch.context() as broken:
+        broken.setattr(jobs, "broken_rules", lambda report, cfg: ["window_dates"])
+        with pytest.raises(ValueError, match="window_dates"):
+            jobs.publish_checked_report(spark, data, first, view)
+    old = spark_rows(jobs.publish_checked_report(spark, data, first, view))
+    assert old == spark_rows(jobs.attribution_report(spark, data, first).select(spark.table(view).columns))
+
+    # Activity ends in March, so a window that reaches into April has days without rows.
+    kept = jobs.publish_checked_report(spark, data, dt.date(2026, 4, 10), view)
+    assert spark_rows(kept) == old
+    rejected = spark.table(f"{view}_rejected")
+    assert {r.broken_rules for r in rejected.select("broken_rules").distinct().collect()} == {"missing_days"}
+
+    new = jobs.publish_checked_report(spark, data, second, view)
+    assert spark_rows(new) == spark_rows(jobs.attribution_report(spark, data, second).select(new.columns)) != old
+    assert publish.table_description(spark, view) == REPORT_DESCRIPTION
+
+
+def test_a_run_that_stops_before_the_switch_leaves_the_old_report(spark, monkeypatch):
+    data = scale_dir("sf0.001")
+    view = "published_stopped"
+    old = spark_rows(jobs.publish_checked_report(spark, data, dt.date(2026, 3, 29), view))
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(publish, "show_version", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            jobs.publish_checked_report(spark, data, dt.date(2026, 3, 30), view)
+    assert spark_rows(spark.table(view)) == old
+
+
+def test_broken_rules_are_counted(spark):
+    """A report made up for the test, with one row breaking each rule."""
+    cfg = AttributionConfig(as_of=AS_OF)
+    good = {f"{kind}_{h}h": 1 for kind in ("transactions", "buyers", "items") for h in cfg.horizons}
+    day = dt.date(2024, 1, 10)
+    rows = [
+        {"total_sessions": 1, "event_date": day, **good},
+        {"total_sessions": 1, "event_date": day, **good, "buyers_48h": 0},
+        {"total_sessions": 0, "event_date": day, **good},
+        {"total_sessions": 1, "event_date": AS_OF, **good},
+    ]
+    report = spark.createDataFrame(rows)
+    checks = {r.rule: r.violations for r in jobs.consistency_checks(report, cfg).collect()}
+    assert checks == {"counts_nested": 1, "sessions_positive": 1, "window_dates": 1}
+    assert jobs.broken_rules(report, cfg) == [*checks, "missing_days"]
