@@ -1,13 +1,16 @@
 """Text helpers for Arrow batches: bounded slices, and hashes of words and shingles.
 
-A word is a run of ASCII letters, digits, underscores and all non-ASCII characters
-of the lower-cased text. Hashes are 64-bit and equal on every machine.
+A word is a run of letters, digits, marks and underscores of the lower-cased text. In
+scripts written without spaces, such as Chinese or Thai, every character is a word.
+Hashes are 64-bit and equal on every machine.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,24 @@ import pyarrow.compute as pc
 
 SLICE_CHARS = 1 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+#: First and last code points of scripts written without spaces between words.
+_UNSPACED = [
+    (0x0E00, 0x0EFF),  # Thai, Lao
+    (0x1000, 0x109F),  # Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x19DF),  # Tai Le, New Tai Lue
+    (0x1A20, 0x1AAF),  # Tai Tham
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x2E80, 0x312F),  # radicals, kana, Bopomofo
+    (0x31A0, 0xA4CF),  # more Bopomofo and kana, Chinese characters, Yi
+    (0xA980, 0xA9FF),  # Javanese, more Myanmar
+    (0xAA60, 0xAADF),  # more Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # compatibility forms of Chinese characters
+    (0xFF66, 0xFF9F),  # halfwidth kana
+    (0x16FE0, 0x18DFF),  # Tangut, Khitan
+    (0x1AFF0, 0x1B2FF),  # more kana, Nushu
+    (0x20000, 0x3FFFF),  # more Chinese characters
+]
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_CHARS) -> Iterator[pa.RecordBatch]:
@@ -43,9 +64,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _tables() -> tuple[np.ndarray, np.ndarray]:
-    is_word = np.zeros(256, bool)
-    is_word[[*range(48, 58), *range(65, 91), 95, *range(97, 123), *range(128, 256)]] = True
-    return is_word, mix(np.arange(1, 257, dtype=np.uint64) * _FACTOR)
+    """Per code point 0 between words, 1 in a word and 2 for a word of its own; and a number that stands for it."""
+    kind = np.array([char == "_" or category(char)[0] in "LMN" for char in map(chr, range(sys.maxunicode + 1))], np.uint8)
+    for first, last in _UNSPACED:
+        kind[first : last + 1] *= 2
+    return kind, mix(np.arange(1, len(kind) + 1, dtype=np.uint64) * _FACTOR)
 
 
 _powers: dict[str, np.ndarray] = {}
@@ -75,12 +98,17 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     The index array has one entry more than there are texts: its last is the number of words.
     """
-    data, starts = encode([text.lower() for text in texts])
-    is_word, codes = _tables()
-    inside = np.zeros(len(data) + 1, bool)
-    inside[1:] = is_word[data]
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    begin, end = edges[::2], edges[1::2]
+    texts = [text.lower() for text in texts]
+    starts = np.zeros(len(texts) + 1, np.int64)
+    np.cumsum([len(text) + 1 for text in texts], out=starts[1:])
+    data = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds, codes = _tables()
+    kind = np.zeros(len(data) + 1, np.uint8)
+    kind[1:] = kinds[data]
+    # a word ends where the next character is of another kind, or both stand alone
+    edge = (kind[1:] != kind[:-1]) | (kind[1:] == 2)
+    begin = np.flatnonzero(edge & (kind[1:] > 0))
+    end = np.flatnonzero(edge & (kind[:-1] > 0))
     up, down = _power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=total[1:])

@@ -2,6 +2,7 @@
 
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -23,8 +24,19 @@ def made_up_words(rng, n, letters="abcdefghij"):
     return ["".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(n)]
 
 
+def words_of(text):
+    spaced = []
+    for char in text.lower():
+        if char != "_" and unicodedata.category(char)[0] not in "LMN":
+            char = " "
+        elif unicodedata.name(char, "").startswith(("CJK", "HIRAGANA", "KATAKANA", "THAI")):
+            char = f" {char} "
+        spaced.append(char)
+    return "".join(spaced).split()
+
+
 def shingles(text, width=5):
-    words = re.findall(r"\w+", (text or "").lower())
+    words = words_of(text or "")
     return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, min(len(words), 1)))}
 
 
@@ -58,6 +70,12 @@ def near_copies():
             for _ in range(edits):
                 copy[rng.randrange(len(copy))] = rng.choice(["changed", "other", "x"])
             texts.append(" ".join(copy))
+    base = made_up_words(rng, 200, "abcdeéßжक")
+    for left, right, gap in (('"', '"', " "), ("“", "”", " "), ("«", "»", "\u00a0"), ("—", "…", "\u3000")):
+        texts.append(gap.join(f"{left}{word}{right}" if i % 20 == 0 else word for i, word in enumerate(base)))
+    for letters in ("天地玄黄宇宙洪荒日月盈昃", "กขคงจิีุู", "あいうえおカキクケコ漢字"):
+        base = [rng.choice(letters) for _ in range(120)]
+        texts += ["".join(base), "".join([*base[:60], "、", *base[60:]]), "".join([*base[:60], "x2", *base[61:]])]
     return texts
 
 
