@@ -1,6 +1,7 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
-1. Documents with the same shingles are one *text*; its smallest id stands for it.
+1. Documents with the same shingles are one *text* with a key of its own; the document with
+   the smallest id stands for it. Ids may be NULL or repeat: only texts are compared.
 2. MinHash bands bring texts that may be similar into common buckets.
 3. Inside a bucket, MinHash values are compared a few at a time. After each step, the
    posterior probability that a pair reaches the threshold follows from the number of
@@ -42,42 +43,73 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: int =
     least ``threshold``; ``class_id`` is the smallest id reachable over such links, the
     document's own included. A text of fewer than ``width`` words has one shingle of all its
     words. NULL and empty texts, and those without a word, have no shingles and no links.
-    Rows that repeat a ``doc_id`` count as copies, and each gets its row.
+    Each row counts for itself, also if its ``doc_id`` is NULL or repeats another row's; a class
+    has a NULL ``class_id`` only if all its ids are NULL.
     """
-    docs = docs.select("doc_id", "text")
+    return _classified(docs, threshold, width).select(
+        "doc_id",
+        F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("class_id"),
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+    )
+
+
+def _classified(docs: DataFrame, threshold: float, width: int) -> DataFrame:
+    """``doc_id`` and ``digest`` of each row's text; for rows with links, their number and the class's ``first`` row."""
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("digest"))
     marked = materialize(docs.mapInArrow(lambda it: _signatures(it, width), _SIGNATURES))
     texts = (
         marked.where("n_shingles > 0")
         .groupBy("sum_a", "sum_b", "n_shingles")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+        .agg(
+            F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "digest")).alias("first"),
+            F.count("*").alias("copies"),
+            F.first("signature").alias("signature"),
+        )
     )
-    texts = materialize(texts)
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
     groups = connected(_surviving_links(texts, threshold))
     links = materialize(_verified_links(docs, texts, groups, threshold, width))
     classes = connected(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("id").agg(F.sum("n_links").alias("links"))
-    found = (
+    found = materialize(
         texts.drop("signature")
         .join(counts, "id", "left")
         .join(classes.withColumnRenamed("node", "id"), "id", "left")
         .where("copies > 1 or links is not null")
         .select(
-            "sum_a", "sum_b", "n_shingles",
-            F.coalesce("component", "id").alias("class_id"),
+            "sum_a", "sum_b", "n_shingles", "first",
+            F.coalesce("component", "id").alias("class"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
+    firsts = materialize(found.groupBy("class").agg(F.min("first").alias("first")))
+    found = found.drop("first").join(firsts, "class").drop("class")
     return marked.drop("signature").join(found, ["sum_a", "sum_b", "n_shingles"], "left").select(
-        "doc_id",
-        F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        "doc_id", "digest", "first", "n_links"
     )
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the smallest ``doc_id`` of each class of near duplicates, once."""
-    gone = near_duplicates(docs).where("class_id <> doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id"])
+    """``docs`` with one row of each class of near duplicates, one with the smallest ``doc_id``.
+
+    Rows without links all stay, whatever their ids.
+    """
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("digest") == F.col("first.digest"))
+    listed = materialize(
+        _classified(docs, THRESHOLD, SHINGLE_WORDS)
+        .where("first is not null")
+        .groupBy("doc_id", "digest", stays.alias("stays"))
+        .agg(F.count("*").alias("n"))
+        .where("n > 1 or not stays")
+        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "stays")
+    )
+    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_digest"))
+    kept = docs.join(listed, same, "left_anti")
+    repeated = listed.where("stays")
+    if repeated.isEmpty():
+        return kept
+    # rows equal in id and text: one of them stays
+    return kept.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +117,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))
 
 
-_SIGNATURES = "doc_id long, sum_a long, sum_b long, n_shingles int, signature binary"
+_SIGNATURES = "doc_id long, digest long, sum_a long, sum_b long, n_shingles int, signature binary"
 
 
 def _signatures(batches, width: int):
@@ -106,13 +138,14 @@ def _signatures(batches, width: int):
             sums[1, some] = np.add.reduceat(hashes * hashes, at)
         yield pa.record_batch(
             [
-                batch.column("doc_id").cast(pa.int64()),
+                batch.column("doc_id"),
+                batch.column("digest"),
                 pa.array(sums[0].view(np.int64)),
                 pa.array(sums[1].view(np.int64)),
                 pa.array(counts.astype(np.int32)),
                 pa.array([row.tobytes() for row in values], pa.binary()),
             ],
-            ["doc_id", "sum_a", "sum_b", "n_shingles", "signature"],
+            ["doc_id", "digest", "sum_a", "sum_b", "n_shingles", "signature"],
         )
 
 
@@ -178,8 +211,9 @@ def _verified_links(docs: DataFrame, texts: DataFrame, groups: DataFrame, thresh
     heads = grouped.select(F.col("candidates").alias("id"), "candidates").distinct()
     members = grouped.unionByName(heads)
     sizes = members.groupBy("candidates").agg(F.count("*").alias("n"))
-    members = members.join(sizes, "candidates").join(texts.select("id", "copies"), "id")
-    rows = members.join(docs.withColumnRenamed("doc_id", "id"), "id").dropDuplicates(["id"])
+    members = members.join(sizes, "candidates").join(texts.select("id", "copies", "first"), "id")
+    same = docs["doc_id"].eqNullSafe(F.col("first.doc_id")) & (docs["digest"] == F.col("first.digest"))
+    rows = members.join(docs, same).drop("first", "doc_id", "digest").dropDuplicates(["id"])
     return block_pairs(rows, "candidates", "n", "id", BLOCK_ROWS).mapInArrow(
         lambda it: _compare_shingles(it, threshold, width), "id long, root long, n_links long"
     )

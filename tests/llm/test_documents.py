@@ -103,6 +103,20 @@ def test_rows_that_repeat_an_id_are_copies(spark):
     assert near_duplicates.without_near_duplicates(twice).count() == 2
 
 
+def test_only_rows_with_like_texts_are_copies_whatever_their_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d = (" ".join(made_up_words(rng, 40)) for _ in range(4))
+    near = f"{b} more"
+    rows = [(None, a), (None, b), (None, None), (None, None), (7, c), (7, d), (7, near), (8, d), (None, a), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = Counter(tuple(r) for r in near_duplicates.near_duplicates(docs).collect())
+    assert found == Counter(
+        {(None, None, 1): 2, (None, 7, 1): 1, (None, None, 0): 2, (7, 7, 0): 1, (7, 7, 1): 2, (8, 7, 1): 1, (9, 9, 0): 1}
+    )
+    kept = Counter(tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect())
+    assert kept == Counter([(None, a), (None, None), (None, None), (7, c), (7, d), (7, near), (9, "")])
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
     "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
