@@ -5,7 +5,8 @@ template is hashed like a window of the narrowest width that holds it. A window
 template then shares at least half of their common shingles with it, and at that similarity at
 least one of the ``BANDS`` bands agrees with probability 0.999. What the bands retrieve is only
 a candidate: the share of the template's shingles that the text really contains around the
-window decides.
+window decides. Where several templates match one place, such as versions of one licence, only
+the best stays: the one with most shingles found, less those missing.
 """
 
 from __future__ import annotations
@@ -99,25 +100,46 @@ def _candidates(hashes: np.ndarray, templates: Templates) -> set[tuple[int, int,
 
 
 def find_licences(texts: list[str], templates: Templates) -> list[tuple[int, int, float]]:
-    """``(text, template, share)`` for every template that a text contains, with the best share found."""
+    """``(text, template, share)`` for every template that is the best match of a place, with its best share."""
     hashes, first = shingle_hashes(texts, SHINGLE_WORDS)
-    best: dict[tuple[int, int], float] = {}
+    places: dict[int, set[tuple[float, int, int, int, float]]] = {}
     if len(hashes):
         for width, start, template in _candidates(hashes, templates):
             # a window may reach into following texts: look at each text that it touches
             text = int(np.searchsorted(first, start, side="right")) - 1
             while text < len(texts) and first[text] < start + width:
-                near = hashes[max(first[text], start - width) : min(first[text + 1], start + 2 * width)]
-                share = np.isin(templates.sets[template], near).mean()
+                low = max(first[text], start - width)
+                near = hashes[low : min(first[text + 1], start + 2 * width)]
+                known = templates.sets[template]
+                share = float(np.isin(known, near).mean())
                 if share >= CONTAINED:
-                    best[text, template] = max(best.get((text, template), 0.0), float(share))
+                    begin, end = _place(np.isin(near, known), len(known))
+                    gain = (2 * share - 1) * len(known)
+                    places.setdefault(text, set()).add((gain, template, int(low + begin), int(low + end), share))
                 text += 1
+    best: dict[tuple[int, int], float] = {}
+    for text, found in places.items():
+        taken: list[tuple[int, int, int]] = []
+        for _, template, begin, end, share in sorted(found, key=lambda place: (-place[0], place[1:])):
+            if all(2 * (min(end, b) - max(begin, a)) <= end - begin for a, b, other in taken if other != template):
+                taken.append((begin, end, template))
+                best[text, template] = max(best.get((text, template), 0.0), share)
     return [(text, template, share) for (text, template), share in sorted(best.items())]
 
 
+def _place(held: np.ndarray, size: int) -> tuple[int, int]:
+    """Where the run of about ``size`` shingles lies that holds most of a template's."""
+    length = min(len(held), size + size // 4)
+    total = np.r_[0, np.cumsum(held)]
+    start = int(np.argmax(total[length:] - total[: len(total) - length]))
+    inside = np.flatnonzero(held[start : start + length])
+    return start + int(inside[0]), start + int(inside[-1]) + 1
+
+
 def scan_licences(docs: DataFrame, texts: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
     """One row per document and template found in it: ``doc_id``, ``licence``, ``template`` and ``share``.
 
+    Of templates that match the same place, only the best is reported.
     ``template`` is the position in ``texts``. NULL and empty texts contain none.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Templates.of(texts))

@@ -186,6 +186,33 @@ def test_licences_are_found_where_they_are(spark):
         assert len(held & shingles(texts[doc], 3)) >= 0.8 * len(held)
 
 
+def test_like_licences_are_told_apart():
+    templates = licences.Templates.of(TEMPLATES)
+    grant = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published"
+        " by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    bsd = {name: text for name, text in reversed(TEMPLATES) if "SPDX" not in text}
+    cases = [
+        ("Licensed under CC BY 4.0", {"CC-BY-4.0"}),
+        ("Licensed under CC BY-SA 4.0", {"CC-BY-SA-4.0"}),
+        ("Text: https://creativecommons.org/licenses/by-nc-nd/3.0/ and more", {"CC-BY-NC-ND-3.0"}),
+        (grant.format("General Public License", "2"), {"GPL-2.0"}),
+        (grant.format("General Public License", "3"), {"GPL-3.0"}),
+        (grant.format("Lesser General Public License", "3"), {"LGPL-3.0"}),
+        (grant.format("Affero General Public License", "3"), {"AGPL-3.0"}),
+        ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+        ("This work is licensed under the GNU General Public License.", {"GPL"}),
+        (bsd["BSD-2-Clause"], {"BSD-2-Clause"}),
+        (bsd["BSD-3-Clause"].replace("the copyright holder", "Example Inc."), {"BSD-3-Clause"}),
+        ("Licensed under the MIT license. Licensed under the Apache License, Version 2.0.", {"MIT", "Apache-2.0"}),
+        *((text, {name}) for name, text in TEMPLATES if len(text) > 5000),
+    ]
+    found = licences.find_licences([text for text, _ in cases], templates)
+    for at, (text, names) in enumerate(cases):
+        assert {templates.names[template] for i, template, _ in found if i == at} == names, text[:200]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     alphabets = {"aa": "abcdefg", "bb": "efghijk", "cc": "äöüabc"}
