@@ -13,7 +13,8 @@ ip       four dotted numbers of at most 255
 card     12 to 19 digits, singly spaced or hyphenated, with a valid Luhn checksum
 phone    a plus sign and 9 to 15 digits, spaced, hyphenated, dotted or in brackets
 link     an URL that carries a user name or a password
-account  the identifier after a word such as ``iban``, ``passport`` or ``token``
+account  the identifier after a word such as ``iban`` or ``passport``, and the whole secret
+         after one such as ``password`` or ``token``
 =======  ================================================================================
 
 Values of one kind never overlap: a parser starts after the end of the value before it.
@@ -35,6 +36,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "link", "account")
 #: Words that announce an identifier; found in lower case, capitalised and in upper case.
 CUES = ("iban", "passport", "ssn", "account", "password", "secret", "token", "api_key", "apikey")
+#: Those followed by a secret, which may hold any character.
+SECRET_CUES = ("password", "secret", "token", "api_key", "apikey")
 
 _DIGITS = "0123456789"
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -44,6 +47,16 @@ _NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LINK = re.compile(r"://[^\s/?#@]++@[^\s\"'<>]++")
 _IDENTIFIER = re.compile(r"[ \t]*+(?:(?:is|no|number)\b[ \t]*+)?[.:=#]*+[ \t]*+[\"']?+([A-Za-z0-9_-]{6,}+)")
+_IBAN = re.compile(r"[ \t]*+(?:(?:is|no|number)\b[ \t]*+)?[.:=#]*+[ \t]*+[\"']?+([A-Z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Z0-9]{4}){2,7}(?:[ \u00a0-]?[A-Z0-9]{1,3})?)")
+_GROUP_END = re.compile(r"[A-Z0-9](?![A-Za-z0-9])")
+#: A secret that is assigned or quoted, and one that only follows its cue.
+_ASSIGNED = re.compile(
+    r"(?:[_-]?key)?+s?+(?:[\"']?+[ \t]*+(?:is[ \t]*+)?[:=]++>?+[ \t]*+|[ \t]++(?:is[ \t]++)?(?=[\"']))(?:(?:Bearer|Basic)[ \t]++)?+"
+    r"(?:\"((?:[^\"\\\n]|\\.)++)\"|'((?:[^'\\\n]|\\.)++)'|[\"']?+([^\s\"']\S*+))"
+)
+_FOLLOWING = re.compile(r"s?+(?![A-Za-z])[ \t]*+(?:(?:is|no|number)\b[ \t]*+)?[.#]*+[ \t]*+(?:(?:Bearer|Basic)[ \t]++)?+(\S{6,256}+)")
+_RUN = re.compile(r"\S*+")
+_AFTER_SECRET = ".,;)]}>\"'"
 
 Span = tuple[str, int, int]
 
@@ -130,12 +143,44 @@ def _link(text: str, at: int, end: int, done: int):
 
 
 def _account(text: str, at: int, end: int, done: int):
+    if at and text[at - 1].isalnum():
+        return None
+    cue = text[at:end].lower()
+    if cue in SECRET_CUES:
+        return _secret(text, end)
+    if cue == "iban" and (span := _grouped_iban(text, end)):
+        return span
     found = _IDENTIFIER.match(text, end)
-    if not found or (at and text[at - 1].isalnum()):
+    if not found:
         return None
     return found.start(1), found.end(1), sum(c in _DIGITS for c in found[1]) >= 4
 
 
+def _grouped_iban(text: str, end: int):
+    found = _IBAN.match(text, end)
+    # the next word may look like one more group: the longest part with a valid checksum counts
+    for last in reversed([last.end() for last in _GROUP_END.finditer(text, *found.span(1))] if found else []):
+        letters = re.sub("[^A-Z0-9]", "", text[found.start(1) : last])
+        if len(letters) >= 15 and int("".join(str(int(c, 36)) for c in letters[4:] + letters[:4])) % 97 == 1:
+            return found.start(1), last, True
+    return None
+
+
+def _secret(text: str, end: int):
+    if found := _ASSIGNED.match(text, end):
+        start, last = found.span(found.lastindex)
+        if found.lastindex < 3:
+            return start, last, True
+    elif (found := _FOLLOWING.match(text, end)) and sum(c in _DIGITS for c in found[1]) >= 4:
+        start = found.start(1)
+        last = _RUN.match(text, start).end()
+    else:
+        return None
+    while last > start + 1 and text[last - 1] in _AFTER_SECRET:
+        last -= 1
+    return start, last, True
+
+
 _PARSERS = {"email": _email, "ip": _ip, "card": _card, "phone": _phone, "link": _link, "account": _account}
 
 

@@ -168,6 +168,26 @@ def test_personal_data_is_masked(spark):
     assert found[1].spans == "" and found[1].base_sha256 == found[2].base_sha256
 
 
+def test_whole_accounts_and_secrets_are_masked():
+    # Made up for the test: the IBANs are the usual printed examples, the secrets open nothing.
+    cases = {
+        "IBAN: DE89 3704 0044 0532 0130 00 by May": "IBAN: [ACCOUNT] by May",
+        "iban GB82 WEST 1234 5698 7654 32, thanks": "iban [ACCOUNT], thanks",
+        "IBAN BE68 5390 0754 7034 WITH a fee": "IBAN [ACCOUNT] WITH a fee",
+        "IBAN: DE88 3704 0044 0532 0130 00": "IBAN: DE88 3704 0044 0532 0130 00",
+        "token: eyJhbGciOi.eyJzdWIiOiJ4.c2ln_-bmF0dXJl end": "token: [ACCOUNT] end",
+        "token=ab/cd+ef/12345678==, next": "token=[ACCOUNT], next",
+        "token abc/def+12345/x.y": "token [ACCOUNT]",
+        'Token: Bearer abc.def.ghi': "Token: Bearer [ACCOUNT]",
+        '{"password": "correct horse, battery", "n": 1}': '{"password": "[ACCOUNT]", "n": 1}',
+        "password = hunter!": "password = [ACCOUNT]",
+        "secret_key='a b'": "secret_key='[ACCOUNT]'",
+        "the password is required, the token's owner isn't": "the password is required, the token's owner isn't",
+        "a secret garden; tokenize(text[:1024])": "a secret garden; tokenize(text[:1024])",
+    }
+    assert {text: personal_data.mask(text) for text in cases} == cases
+
+
 def test_licences_are_found_where_they_are(spark):
     rng = random.Random(8)
     texts, expected = ["", None, "MIT"], set()
