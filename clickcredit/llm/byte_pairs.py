@@ -176,6 +176,24 @@ class Encoder:
         return parts[0], parts[1]
 
 
+class LibraryEncoder:
+    """The same ids from ``tiktoken``, which is faster.
+
+    A text with a very long run of white space overflows its stack; ``Encoder`` takes such texts.
+    """
+
+    _long_run = regex.compile(r"\s{20000}")
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.library = tiktoken.Encoding("corpus", pat_str=_SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        if len(text) >= 20_000 and self._long_run.search(text):
+            return np.frombuffer(encoder_for(self.ranks).encode(text), np.int32)
+        return self.library.encode_to_numpy(text, disallowed_special=()).view(np.int32)
+
+
 _latest: list = []
 
 
