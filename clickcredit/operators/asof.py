@@ -107,3 +107,55 @@ def _all_not_null(cols: list[str]):
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+def asof_last_two(
+    events: DataFrame, probes: DataFrame, keys: list[str], event_time: str, probe_time: str, who: str, bucket_hours: int = 1
+) -> DataFrame:
+    """``probes`` with ``latest``, the last event at or before the probe, and ``other``, the last one by someone else.
+
+    Both are structs of the event's ``at`` and ``who``; ``other`` is by another ``who`` than
+    ``latest``. So whoever is left out, the last event of the rest is known. Buckets spread a heavy
+    key over many tasks as in ``asof_totals``: of each earlier bucket, its own last two are enough.
+    NULL times and keys match nothing.
+    """
+    event = F.struct(F.col(event_time).alias("at"), F.col(who).alias("who"))
+    known = events.select(*keys, F.col(event_time).alias(_T), event.alias("_event")).where(F.col(_T).isNotNull() & _all_not_null(keys))
+    known = known.withColumn(_B, hour_bucket(F.col(_T), bucket_hours))
+    asked = probes.withColumn(_T, F.col(probe_time)).withColumn(_B, hour_bucket(F.col(_T), bucket_hours))
+
+    in_bucket = _last_two(known, asked, [*keys, _B], _T, 1)
+    ends = known.groupBy(*keys, _B).agg(F.max(_T).alias(_T))
+    summary = _last_two(known, ends, [*keys, _B], _T, 1)
+    few = summary.select(*keys, _B, F.explode(F.array("latest", "other")).alias("_event")).where("_event is not null")
+    # Buckets are the time here, and those asked for come before their own events.
+    carry = _last_two(few, asked.select(*keys, _B).distinct(), keys, _B, -1)
+    carry = carry.select(*keys, _B, F.col("latest").alias("_latest"), F.col("other").alias("_other"))
+
+    same = F.col("_latest.who") == F.col("latest.who")
+    earlier = F.when(F.col("latest").isNull() | same, F.col("_other")).otherwise(F.col("_latest"))
+    return (
+        in_bucket.join(carry, [*keys, _B], "left")
+        .withColumn("other", F.coalesce("other", earlier))
+        .withColumn("latest", F.coalesce("latest", "_latest"))
+        .drop(_T, _B, "_latest", "_other")
+    )
+
+
+def _last_two(events: DataFrame, probes: DataFrame, keys: list[str], time: str, kind: int) -> DataFrame:
+    """The same for groups that fit a task. ``kind`` puts probes after (1) or before (-1) events of the same time.
+
+    In the order of time, the last event by someone else is the one before the latest change.
+    """
+    rows = events.withColumn(_KIND, F.lit(0)).unionByName(probes.withColumn(_KIND, F.lit(kind)), allowMissingColumns=True)
+    order = Window.partitionBy(*keys).orderBy(time, _KIND, "_event")
+    before = F.last("_event", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    up_to_now = order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        rows.withColumn("_before", before)
+        .withColumn("_change", F.when(F.col("_before.who") != F.col("_event.who"), F.col("_before")))
+        .withColumn("latest", F.last("_event", ignorenulls=True).over(up_to_now))
+        .withColumn("other", F.last("_change", ignorenulls=True).over(up_to_now))
+        .where(F.col(_KIND) == kind)
+        .drop(_KIND, "_event", "_before", "_change")
+    )

@@ -24,11 +24,11 @@ from clickcredit.functions.labels import label_target_id, label_target_type, saf
 from clickcredit.functions.money import order_gmv, revenue_from_micros
 from clickcredit.functions.targets import in_deals
 from clickcredit.functions.times import elapsed_hours, local_hit_time
-from clickcredit.operators import audits, credit, journeys, report, touches
+from clickcredit.operators import audits, credit, cross_device, estimates, journeys, report, touches, visits
 from clickcredit.operators.touches import explode_hits, is_landing_hit
 from clickcredit.plans import publish
 from clickcredit.plans.pipeline import AttributionPlan, daily_plans
-from clickcredit.session import configure
+from clickcredit.session import configure, materialize
 from clickcredit.sources.scans import date_in_window, flatten_orders, valid_orders
 from clickcredit.sources.tables import InputTables, read_inputs
 
@@ -590,6 +590,42 @@ def new_buyer_credit(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
     return journeys.new_buyer_credit(p.credited, valid_orders(p.inputs.order_facts, p.cfg))
 
 
+def cross_device_credit(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Orders without credit, with their buyer's latest matching click under another visitor id."""
+    p = plan(spark, data_dir, as_of)
+    return cross_device.cross_device_credit(p.credit_touches, p.credit_orders, p.credited, p.cfg)
+
+
+def mature_report_estimate(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """The report's 168-hour measures, with the final values to expect for recent days."""
+    p = plan(spark, data_dir, as_of)
+    return estimates.mature_report(materialize(p.report), p.credited, p.cfg.as_of)
+
+
+def conversion_intervals(spark: SparkSession, data_dir: str, as_of=None, min_visitors: int = 30) -> DataFrame:
+    """Per market and label: transactions per session, with a 95 % confidence interval."""
+    p = plan(spark, data_dir, as_of)
+    return estimates.conversion_intervals(p.credit_touches, p.credited, min_visitors)
+
+
+def conversion_shifts(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per market and label: the day after which its conversion changed most."""
+    p = plan(spark, data_dir, as_of)
+    return estimates.conversion_shifts(p.credit_touches, p.credited, p.cfg.as_of, p.cfg.lookback_days)
+
+
+def click_bursts(spark: SparkSession, data_dir: str, as_of=None, max_clicks: int = 15) -> DataFrame:
+    """Visitors who click more landing links within ten minutes than a person would, with their orders."""
+    p = plan(spark, data_dir, as_of)
+    return visits.click_bursts(p.touches, p.reconciled_orders, max_clicks)
+
+
+def rebuilt_visits(spark: SparkSession, data_dir: str, as_of=None, minutes: int = 30) -> DataFrame:
+    """Visits rebuilt from single hits by a gap, compared with the given ones."""
+    p = plan(spark, data_dir, as_of)
+    return visits.rebuilt_visits(materialize(visits.hit_moments(p.sessions, minutes)), minutes)
+
+
 # Published table ------------------------------------------------------------------
 
 

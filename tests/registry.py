@@ -61,4 +61,9 @@ WITH_REFERENCE_SQL = {
     "credit_model_comparison": jobs.credit_model_comparison,
     "link_target_sales": jobs.link_target_sales,
     "new_buyer_credit": jobs.new_buyer_credit,
+    "cross_device_credit": jobs.cross_device_credit,
+    "mature_report_estimate": jobs.mature_report_estimate,
+    "conversion_shifts": jobs.conversion_shifts,
+    "click_bursts": jobs.click_bursts,
+    "rebuilt_visits": jobs.rebuilt_visits,
 }
