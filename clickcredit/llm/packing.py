@@ -21,14 +21,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickcredit.llm.byte_pairs import LibraryEncoder
 from clickcredit.llm.texts import bounded, strings
 from clickcredit.session import materialize
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-#: The search for fewer sequences ends after so many fillings; the best packing found stays.
-SEARCH_STEPS = 20_000
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The search for fewer sequences ends after looking at so many fillings; the best packing found stays.
+SEARCH_STEPS = 8_000
 
 Filling = tuple[tuple[int, ...], int]  # lengths in one sequence, and how many sequences hold them
 
@@ -36,39 +36,61 @@ Filling = tuple[tuple[int, ...], int]  # lengths in one sequence, and how many s
 def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[Filling]:
     """Fillings for ``counts[length]`` pieces of each length, in as few sequences as found.
 
-    Branch and bound over completions of the largest piece left: each branch adds one
-    undominated filling for the room beside it, tightest first. A branch ends when its waste
-    rules out a packing better than the best one known. The first descent, always taking the
-    best fit, gives the first such packing.
+    Branch and bound over completions of the largest piece left, starting from the packing that
+    ``best_fit`` gives. Each branch adds an undominated filling for the room beside that piece, the
+    tightest first, as often as the pieces allow. A branch ends when its waste rules out a packing
+    better than the best one known; looser fillings can only waste more, so they go with it.
     """
     total = int(np.arange(len(counts)) @ counts)
     least = _sequences_needed(counts, capacity)
-    best, fewest = [], np.inf
-    # A branch: counts left, waste so far, and its fillings as a linked list.
-    stack = [(counts.copy(), 0, 0, None)]
+    best = best_fit(counts, capacity)
+    fewest = sum(times for _, times in best)
+    # Each branch: the fillings still to try, counts left, waste and sequences so far, and the fillings chosen.
+    stack = [(_completions(counts, capacity), counts, 0, 0, None)] if total else []
     while stack and steps > 0 and fewest > least:
-        left, waste, used, path = stack.pop()
-        # fewer than `fewest` sequences leave at most this much room unused
-        if waste > (fewest - 1) * capacity - total:
+        fillings, left, waste, used, path = stack[-1]
+        filling = next(fillings, None)
+        steps -= 1
+        if filling == ():
             continue
-        sizes = np.flatnonzero(left)
-        if not len(sizes):
-            best, fewest = path, used
+        # fewer than `fewest` sequences leave at most this much room unused
+        if filling is None or waste + capacity - sum(filling) > (fewest - 1) * capacity - total:
+            stack.pop()
             continue
-        steps -= 1
-        largest = int(sizes[-1])
-        for rest in reversed(_completions(left, sizes, capacity - largest, largest)):
-            lengths, needed = np.unique([largest, *rest], return_counts=True)
-            times = int((left[lengths] // needed).min())
-            after = left.copy()
-            after[lengths] -= times * needed
-            room = capacity - largest - sum(rest)
-            stack.append((after, waste + times * room, used + times, ((largest, *rest), times, path)))
-    found = []
-    while best:
-        lengths, times, best = best
-        found.append((lengths, times))
-    return found[::-1]
+        lengths, needed = np.unique(filling, return_counts=True)
+        times = int((left[lengths] // needed).min())
+        after = left.copy()
+        after[lengths] -= times * needed
+        waste, used, path = waste + times * (capacity - sum(filling)), used + times, (filling, times, path)
+        if after.any():
+            stack.append((_completions(after, capacity), after, waste, used, path))
+        elif used < fewest:
+            fewest, best = used, []
+            while path:
+                filling, times, path = path
+                best.append((filling, times))
+    return best
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> list[Filling]:
+    """Best-fit decreasing: each piece, the longest first, goes where it leaves the least room.
+
+    Sequences that hold the same are one entry, so the work depends on the number of lengths only.
+    """
+    open_: dict[int, list[Filling]] = {capacity: []}  # by the room left
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        pieces = int(counts[length])
+        while pieces:
+            room = min((r for r, held in open_.items() if r >= length and held), default=capacity)
+            # A sequence with room for several stays the best fit until it is full.
+            each = min(room // length, pieces)
+            held, times = open_[room].pop() if open_[room] else ((), pieces)
+            used = min(times, pieces // each)
+            if times > used and room < capacity:
+                open_[room].append((held, times - used))
+            open_.setdefault(room - each * length, []).append((held + (length,) * each, used))
+            pieces -= used * each
+    return [filling for held in open_.values() for filling in held]
 
 
 def _sequences_needed(counts: np.ndarray, capacity: int) -> int:
@@ -84,47 +106,63 @@ def _sequences_needed(counts: np.ndarray, capacity: int) -> int:
     return most
 
 
-def _completions(left: np.ndarray, sizes: np.ndarray, room: int, largest: int, branches: int = 3) -> list[tuple[int, ...]]:
-    """The tightest undominated fillings of ``room`` by pieces that are left, besides the ``largest``.
+def _completions(left: np.ndarray, capacity: int) -> Iterator[tuple[int, ...]]:
+    """All undominated fillings of a sequence that hold the largest piece left, the tightest first.
 
-    A filling is dominated if one piece could take the place of several without needing more room.
+    An empty one stands for each dominated filling met, so that the search can bound its steps.
     """
     free = left.copy()
+    largest = int(np.flatnonzero(left)[-1])
     free[largest] -= 1
-    sizes = sizes[(sizes <= room) & (free[sizes] > 0)]
-    if not len(sizes):
-        return [()]
-    one = int(sizes[-1])
-    found = [(one,)]
-    if one < room:
-        # with each piece as the first, the largest others that still fit
-        second = _largest_below(sizes, room - sizes)
-        second = np.where((second == sizes) & (free[sizes] < 2), _largest_below(sizes, second - 1), second)
-        sums = np.where(second > 0, sizes + second, 0)
-        for k in np.argsort(-sums, kind="stable")[: 2 * branches]:
-            if sums[k] > one and second[k] <= sizes[k]:
-                found.append((int(sizes[k]), int(second[k])))
-        greedy, rest, free_now = [], room, free.copy()
-        while len(fitting := sizes[(sizes <= rest) & (free_now[sizes] > 0)]):
-            # leave room for one more piece when the largest one does not fill the rest
-            piece = int(fitting[-1])
-            pair = _largest_below(fitting, rest - fitting)
-            pair = np.where((pair == fitting) & (free_now[fitting] < 2), 0, pair)
-            if piece < rest and (tight := fitting + pair).max() > piece and pair[k := int(tight.argmax())]:
-                piece = int(fitting[k])
-            greedy.append(piece)
-            free_now[piece] -= 1
-            rest -= piece
-        found.append(tuple(sorted(greedy, reverse=True)))
-    found = sorted(set(found), key=lambda f: (room - sum(f), len(f), [-x for x in f]))
-    if sum(found[0]) == room:
-        return found[:1]
-    return found[:branches]
-
-
-def _largest_below(sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """For each limit the largest of the sorted sizes that does not exceed it, or 0."""
-    return np.r_[0, sizes][np.searchsorted(sizes, limits, side="right")]
+    room = capacity - largest
+    sizes = [(int(size), int(free[size])) for size in np.flatnonzero(free[: room + 1])]
+    # Bit t of reach[k] tells whether some of the k smallest sizes add up to t.
+    mask, reach = (1 << (room + 1)) - 1, [1]
+    for size, n in sizes:
+        sums, step = reach[-1], 1
+        n = min(n, room // size)
+        while n:  # by powers of two, so that every number up to n is covered
+            step = min(step, n)
+            sums |= sums << (step * size) & mask
+            n -= step
+            step *= 2
+        reach.append(sums)
+
+    def adding_up(to: int, k: int) -> Iterator[tuple[int, ...]]:
+        if not to:
+            yield ()
+            return
+        if free[to] and sizes[k - 1][0] >= to:  # one piece fills the rest, so several would be dominated
+            yield (to,)
+            return
+        for j in range(k - 1, -1, -1):
+            size, n = sizes[j]
+            for taken in range(min(n, to // size), 0, -1):
+                if reach[j] >> (to - taken * size) & 1:
+                    for rest in adding_up(to - taken * size, j):
+                        yield (size,) * taken + rest
+
+    for total in range(room, -1, -1):
+        if reach[-1] >> total & 1:
+            for rest in adding_up(total, len(sizes)):
+                yield () if _dominated(rest, room - total, free) else (largest, *rest)
+
+
+def _dominated(filling: tuple[int, ...], spare: int, free: np.ndarray) -> bool:
+    """Whether one more piece fits, or a piece that is left could replace smaller ones here.
+
+    What it replaces then fits wherever that piece would have gone, so such a filling is never needed.
+    """
+    unused = free.copy()
+    np.subtract.at(unused, list(filling), 1)
+    if unused[1 : spare + 1].any():
+        return True
+    sums = {0: 0}  # sums of some of the pieces, and how many pieces at most
+    for size in filling:
+        for total, pieces in list(sums.items()):
+            sums[total + size] = max(sums.get(total + size, 0), pieces + 1)
+    # Several pieces may give way to one of the same length; one piece only to a longer one.
+    return any(unused[total + (pieces == 1) : total + spare + 1].any() for total, pieces in sums.items() if total)
 
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
@@ -139,12 +177,6 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in piece): id_ for piece, id_ in held["model"]["vocab"].items() if piece not in special}
 
 
-def _encoder(vocabulary: dict[bytes, int]):
-    import tiktoken
-
-    return tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-
-
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, task int, turn long"
 
 
@@ -157,13 +189,13 @@ def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], capacity: int =
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches):
-        encoder = _encoder(shared.value)
+        encoder = LibraryEncoder(shared.value)
         turns = np.zeros(capacity + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in bounded(batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), strings(batch)):
-                ids = np.append(encoder.encode_to_numpy(text, disallowed_special=()), END_TOKEN).astype("<u4")
+                ids = np.append(encoder.encode(text), END_TOKEN).astype("<u4")
                 first = len(ids) % capacity or capacity
                 for piece, end in enumerate(range(first, len(ids) + 1, capacity)):
                     start = max(end - capacity, 0)

@@ -121,3 +121,32 @@ def test_bin_completion_finds_the_fewest_sequences():
 def test_packing_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, packing.read_vocabulary(os.path.join(folder(), "byte_bpe_50k.json"))).count() == 0
+
+
+@pytest.mark.parametrize("low, high", [(150, 350), (200, 500), (260, 520)])
+def test_never_more_sequences_than_best_fit_decreasing(low, high):
+    rng = random.Random(low)
+    sizes = sorted((rng.randint(low, high) for _ in range(2000)), reverse=True)
+    rooms = []
+    for size in sizes:
+        best = min((r for r in rooms if r >= size), default=None)
+        if best is not None:
+            rooms.remove(best)
+        rooms.append((1024 if best is None else best) - size)
+    fillings = packing.complete_bins(np.bincount(sizes, minlength=1025), 1024, steps=500)
+    used = [size for lengths, times in fillings for size in lengths * times]
+    assert sorted(used, reverse=True) == sizes and all(sum(lengths) <= 1024 for lengths, _ in fillings)
+    assert sum(times for _, times in fillings) <= len(rooms)
+
+
+def test_very_long_white_space(spark):
+    path = os.path.join(folder(), "byte_bpe_50k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = ["a" + " " * 3_000_000 + "b", "\n" * 3_000_000]
+    docs = spark.createDataFrame([(1, texts[0]), (1, texts[0]), (None, texts[1])], "doc_id long, text string")
+    rows = packing.pack(docs, packing.read_vocabulary(path)).collect()
+    for doc, text, copies in ((1, texts[0], 2), (None, texts[1], 1)):
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [2], "<u4")
+        own = [r for r in rows if r.doc_id == doc]
+        assert sum(r.length for r in own) == copies * len(ids)
+        assert {r.ids_crc32 for r in own} == {zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in own}
