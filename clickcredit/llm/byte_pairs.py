@@ -30,7 +30,7 @@ from clickcredit.llm.texts import bounded, strings
 #: Splits a text into the words that are encoded separately.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A process remembers up to twice so many words, and only those of at most so many characters.
-KNOWN_WORDS, WORD_CHARS = 300_000, 64
+KNOWN_WORDS, WORD_CHARS = 200_000, 64
 
 
 @lru_cache(maxsize=1)
@@ -94,8 +94,8 @@ class Encoder:
         self.trie = ahocorasick.Automaton()
         for token, id_ in self.ids.items():
             self.trie.add_word(token, id_)
-        self.fitting = lru_cache(1 << 20)(self._fitting)
-        self.shorter = lru_cache(1 << 20)(self._shorter)
+        self.fitting = lru_cache(1 << 18)(self._fitting)
+        self.shorter = lru_cache(1 << 18)(self._shorter)
         self.halves = lru_cache(None)(self._halves)
         self.known = _Known(self)
 
