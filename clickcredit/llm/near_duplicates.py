@@ -103,7 +103,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
         .where("n > 1 or not stays")
         .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"), "stays")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_digest"))
+    same = docs["doc_id"].eqNullSafe(listed["_id"]) & (F.xxhash64(docs["text"]) == listed["_digest"])
     kept = docs.join(listed, same, "left_anti")
     repeated = listed.where("stays")
     if repeated.isEmpty():
