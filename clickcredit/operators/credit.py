@@ -65,15 +65,20 @@ DETAIL_ORDER_COLUMNS = [
 ]
 
 
-def creditable_touches(touches: DataFrame) -> DataFrame:
+def targeted_touches(touches: DataFrame) -> DataFrame:
     """Touches whose target is a category level or a deal with an integer id."""
     return (
         touches.where(F.col("target_type").isin(*CATEGORY_LEVELS, "DEAL"))
         .withColumn("target_num", safe_int(F.col("target_id")))
-        .where(F.col("target_num").isNotNull() & F.col("touch_time").isNotNull())
+        .where(F.col("target_num").isNotNull())
     )
 
 
+def creditable_touches(touches: DataFrame) -> DataFrame:
+    """Targeted touches with a known time."""
+    return targeted_touches(touches).where(F.col("touch_time").isNotNull())
+
+
 def order_target_rows(orders: DataFrame) -> DataFrame:
     """Distinct (order, visitor, market, tracking time, target) rows of tracked orders."""
     return (

@@ -117,7 +117,7 @@ def gmv_by_horizon(report: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> D
 
 
 def approx_attribution_report(
-    touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS, rsd: float = 0.02
+    touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS, rsd: float = 0.01
 ) -> DataFrame:
     """The report with sessions estimated by HyperLogLog++; the rest stays exact.
 
@@ -128,7 +128,7 @@ def approx_attribution_report(
     return attribution_report(touches, credited, horizons, sessions)
 
 
-def approx_session_counts(touches: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_session_counts(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct sessions per report group (never below 1 for a group)."""
     return (
         touches.groupBy(*GROUP_KEYS)

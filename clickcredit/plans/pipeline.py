@@ -55,7 +55,7 @@ class AttributionPlan:
 
     def seed(self, **relations: DataFrame) -> "AttributionPlan":
         """Use already computed relations (for example ``orders`` or ``touches``) in this plan."""
-        unknown = set(relations) - {"orders", "packs", "tracked", "sessions", "touches"}
+        unknown = set(relations) - {"orders", "packs", "tracked", "sessions", "touches", "credit_touches"}
         if unknown:
             raise ValueError(f"cannot seed {sorted(unknown)}")
         self.__dict__.update(relations)
@@ -172,9 +172,11 @@ def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]
     plans = []
     for day in days:
         day_cfg = cfg.with_as_of(day)
+        touches_then = touches_all.where(date_in_window(F.col("session_date"), day_cfg))
         plans.append(
             AttributionPlan(inputs, day_cfg).seed(
-                touches=touches_all.where(date_in_window(F.col("session_date"), day_cfg)),
+                touches=touches_then,
+                credit_touches=touches_then,  # stored already: no copy for each date
                 orders=orders_all.where(date_in_window(F.col("order_date"), day_cfg)),
                 tracked=tracked_all.where(date_in_window(F.col("date"), day_cfg)),
                 packs=packs_all.where(date_in_window(F.col("created_date"), day_cfg))
