@@ -30,7 +30,7 @@ from clickcredit.llm.texts import bounded, strings
 #: Splits a text into the words that are encoded separately.
 _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: A process remembers up to twice so many words, and only those of at most so many characters.
-KNOWN_WORDS, WORD_CHARS = 200_000, 64
+KNOWN_WORDS, WORD_CHARS = 300_000, 64
 
 
 @lru_cache(maxsize=1)
@@ -94,7 +94,7 @@ class Encoder:
         self.trie = ahocorasick.Automaton()
         for token, id_ in self.ids.items():
             self.trie.add_word(token, id_)
-        self.fitting = lru_cache(1 << 18)(self._fitting)
+        self.fitting = lru_cache(1 << 19)(self._fitting)
         self.shorter = lru_cache(1 << 18)(self._shorter)
         self.halves = lru_cache(None)(self._halves)
         self.known = _Known(self)
@@ -204,24 +204,40 @@ def encoder_for(ranks: dict[bytes, int]) -> Encoder:
     return _latest[1]
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+class Decoder:
+    """Turns ids back into the bytes they stand for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.tokens = np.full(max(ranks.values()) + 1, None, object)
+        for token, id_ in ranks.items():
+            self.tokens[id_] = token
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.tokens[ids])
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], decode: bool = False) -> DataFrame:
     """``doc_id`` and ``ids`` of every row of ``docs``; the ids of a NULL or empty text are an empty array.
 
-    Every row gives one row: repeated rows and NULL ids stay as they are. Other columns are not
-    read. An empty table gives an empty result.
+    With ``decode``, the ids are decoded again in the same pass, as ``decode_ids`` does. Every row
+    gives one row: repeated rows and NULL ids stay as they are. Other columns are not read. An empty
+    table gives an empty result.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        encoder = encoder_for(shared.value)
+        encoder, decoder = encoder_for(shared.value), Decoder(shared.value)
         for batch in bounded(batches):
-            each = [encoder.encode(text) for text in strings(batch)]
-            ends = np.cumsum([0, *map(len, each)]).astype(np.int32) // 4
-            flat = np.frombuffer(b"".join(each), np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-            yield pa.record_batch([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            each = [np.frombuffer(encoder.encode(text), np.int32) for text in strings(batch)]
+            ends = np.cumsum([0, *map(len, each)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(each)))
+            columns = {"doc_id": batch.column("doc_id"), "ids": ids}
+            if decode:
+                columns["decoded"] = pa.array(map(decoder.decode, each), pa.binary())
+            yield pa.record_batch(columns)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * decode
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, schema)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -229,14 +245,12 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches):
-        tokens = np.full(max(shared.value.values()) + 1, None, object)
-        for token, id_ in shared.value.items():
-            tokens[id_] = token
+        decoder = Decoder(shared.value)
         for batch in batches:
             ids = batch.column("ids")
             flat, ends = ids.flatten().to_numpy(), np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]
-            decoded = [b"".join(tokens[flat[a:b]]) for a, b in zip(ends, ends[1:])]
-            yield pa.record_batch([batch.column("doc_id"), ids, pa.array(decoded, pa.binary())], ["doc_id", "ids", "decoded"])
+            decoded = pa.array([decoder.decode(flat[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "ids": ids, "decoded": decoded})
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
 
@@ -244,7 +258,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's ids, and of the bytes they decode to, with the vocabulary for many languages."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    tokens = decode_ids(encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks), ranks)
+    tokens = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), ranks, decode=True)
     return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

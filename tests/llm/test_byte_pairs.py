@@ -70,5 +70,7 @@ def test_rows_decode_to_their_texts(spark, ranks, published):
     assert sorted(bytes(r.decoded) for r in rows) == sorted((t or "").encode() for t in texts)
     held = {r.doc_id: r.ids for r in rows}
     assert held[0] == held[1] == [] and held[None] == held[3] == published.encode_ordinary("x")
+    both = byte_pairs.encode_texts(docs, ranks, decode=True).collect()
+    assert sorted((bytes(r.decoded), r.ids) for r in both) == sorted((bytes(r.decoded), r.ids) for r in rows)
     empty = byte_pairs.decode_ids(byte_pairs.encode_texts(docs.limit(0), ranks), ranks)
     assert empty.collect() == []
