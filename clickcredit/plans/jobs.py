@@ -24,7 +24,7 @@ from clickcredit.functions.labels import label_target_id, label_target_type, saf
 from clickcredit.functions.money import order_gmv, revenue_from_micros
 from clickcredit.functions.targets import in_deals
 from clickcredit.functions.times import elapsed_hours, local_hit_time
-from clickcredit.operators import audits, credit, cross_device, estimates, journeys, report, touches, visits
+from clickcredit.operators import audits, credit, cross_device, estimates, journeys, overlaps, report, touches, visits
 from clickcredit.operators.touches import explode_hits, is_landing_hit
 from clickcredit.plans import publish
 from clickcredit.plans.pipeline import AttributionPlan, daily_plans
@@ -33,6 +33,7 @@ from clickcredit.sources.scans import date_in_window, flatten_orders, valid_orde
 from clickcredit.sources.tables import InputTables, read_inputs
 
 REPORT_TABLE = "landing_attribution"
+AUDIENCE_TABLE = "landing_audiences"
 
 
 def plan(spark: SparkSession, data_dir: str, as_of: dt.date | str | None = None, cfg: AttributionConfig | None = None) -> AttributionPlan:
@@ -626,6 +627,42 @@ def rebuilt_visits(spark: SparkSession, data_dir: str, as_of=None, minutes: int
     return visits.rebuilt_visits(materialize(visits.hit_moments(p.sessions, minutes)), minutes)
 
 
+def audience_overlap(
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    from_date=None,
+    to_date=None,
+    min_shared: int = 3,
+    table: str = AUDIENCE_TABLE,
+) -> DataFrame:
+    """Pairs of links that reach the same visitors, from the stored daily audiences.
+
+    Stores the window's days first; days stored by earlier runs stay, so the range may begin
+    before the window. ``stored_audience_overlap`` answers further ranges without any session.
+    """
+    p = plan(spark, data_dir, as_of)
+    lo, hi = p.cfg.window
+    audiences = overlaps.daily_audiences(p.touches)
+    if spark.catalog.tableExists(table):
+        publish.restate_partitions(audiences, table, [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)])
+    else:
+        publish.write_replace_partitioned(audiences, table)
+    return stored_audience_overlap(spark, from_date or lo, to_date or hi, min_shared, table)
+
+
+def stored_audience_overlap(
+    spark: SparkSession, from_date, to_date, min_shared: int = 3, table: str = AUDIENCE_TABLE
+) -> DataFrame:
+    """As ``audience_overlap``, for any range of days that are stored already."""
+    return overlaps.audience_overlap(spark.table(table), as_date(from_date), as_date(to_date), min_shared)
+
+
+def bought_together(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    """Per market, which categories are bought in one purchase, and how much more often than by chance."""
+    return overlaps.bought_together(plan(spark, data_dir, as_of).transactions)
+
+
 # Published table ------------------------------------------------------------------
 
 

@@ -37,7 +37,7 @@ def clustered(report: DataFrame) -> DataFrame:
 
     A date with many rows spreads over several tasks and files, which are still in order.
     """
-    order = [PARTITION_COLUMN, *CLUSTER_COLUMNS, "event_label"]
+    order = [c for c in (PARTITION_COLUMN, *CLUSTER_COLUMNS, "event_label") if c in report.columns]
     return report.repartitionByRange(*order).sortWithinPartitions(*order)
 
 

@@ -66,4 +66,6 @@ WITH_REFERENCE_SQL = {
     "conversion_shifts": jobs.conversion_shifts,
     "click_bursts": jobs.click_bursts,
     "rebuilt_visits": jobs.rebuilt_visits,
+    "audience_overlap": jobs.audience_overlap,
+    "bought_together": jobs.bought_together,
 }
