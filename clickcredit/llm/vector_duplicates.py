@@ -15,6 +15,8 @@ Pairs that remain are decided by their exact cosine.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,8 +29,6 @@ from clickcredit.llm.vectors import k_means, matrix, meet, nearest, sample, usab
 from clickcredit.session import materialize
 
 THRESHOLD = 0.98
-#: At most about so many vectors shape the lists and codes.
-SAMPLE_VECTORS = 20_000
 SUBSPACES, CODES = 8, 64
 BLOCK_ROWS = 1024
 
@@ -75,21 +75,33 @@ class Codes:
 
 
 def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per vector: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
+    """One row per id: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors link when their labels are equal and not NULL and their cosine is at least
-    ``threshold``. ``component_id`` is the smallest id reachable over links, the vector's own
-    included, and ``kept`` marks the vector that has it. Rows that cannot be compared (see
-    ``usable``) have no links.
+    Vectors link when their labels are equal and not NULL, their lengths are equal and their
+    cosine is at least ``threshold``. ``component_id`` is the smallest id reachable over links,
+    the vector's own included, and ``kept`` marks the vector that has it. ``usable`` says which
+    rows can be compared and how repeated ones count; the others have no links. Rows without an
+    id share one row of the result.
     """
+    ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id")).distinct()
+    found = [_linked(rows, threshold) for rows in usable(embeddings.where("label is not null"))]
+    nothing = ids.limit(0).select("vec_id", F.col("vec_id").alias("component_id"), F.col("vec_id").alias("n_links"))
+    component = F.coalesce("component_id", "vec_id")
+    return ids.join(reduce(DataFrame.unionByName, found or [nothing]), "vec_id", "left").select(
+        "vec_id",
+        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("vec_id")).alias("kept"),
+    )
+
+
+def _linked(rows: DataFrame, threshold: float) -> DataFrame:
+    """``vec_id``, ``component_id`` and ``n_links`` of the vectors with links, among vectors of one length."""
     reach = float(np.sqrt(2 - 2 * threshold))
-    rows = materialize(usable(embeddings).where("label is not null"))
     # Equal vectors with the same label are compared once.
     points = materialize(rows.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     n_points = points.count()
-    _, known = sample(points, n_points, SAMPLE_VECTORS)
-    if not len(known):
-        return _with_links(embeddings, None)
+    _, known = sample(points, n_points)
     shared = rows.sparkSession.sparkContext.broadcast(Codes(_unit(known), max(1, round(n_points**0.5 / 8))))
 
     def store(batches):
@@ -135,7 +147,7 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = THRESHOLD)
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    return _with_links(embeddings, rows.join(found, ["label", "vector"]).select("vec_id", "component_id", "n_links"))
+    return rows.join(found, ["label", "vector"]).select("vec_id", "component_id", "n_links")
 
 
 def _links(queries: pa.RecordBatch, stored: pa.RecordBatch, codes: Codes, threshold: float, reach: float) -> pa.RecordBatch:
@@ -160,19 +172,6 @@ def _links(queries: pa.RecordBatch, stored: pa.RecordBatch, codes: Codes, thresh
     return pa.record_batch([pa.array(ids[at]), pa.array(ids[root[at]]), pa.array(links[at])], ["id", "root", "n_links"])
 
 
-def _with_links(embeddings: DataFrame, found: DataFrame | None) -> DataFrame:
-    ids = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"))
-    if found is None:
-        found = ids.limit(0).select("vec_id", F.lit(0).alias("component_id"), F.lit(0).alias("n_links"))
-    component = F.coalesce("component_id", "vec_id")
-    return ids.join(found, "vec_id", "left").select(
-        "vec_id",
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        component.cast("long").alias("component_id"),
-        (component == F.col("vec_id")).alias("kept"),
-    )
-
-
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and components of every row of ``embeddings``."""
     return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))

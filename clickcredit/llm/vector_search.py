@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,6 @@ from clickcredit.llm.vectors import k_means, matrix, meet, nearest, sample, usab
 from clickcredit.session import materialize
 
 NEIGHBOURS = 20
-#: At most about so many vectors shape the tree.
-SAMPLE_VECTORS = 20_000
 BRANCHES = 8
 #: So many queries calibrate the walk, to find this share of the true neighbours.
 CALIBRATION_QUERIES, RECALL = 200, 0.96
@@ -138,18 +137,23 @@ def _exact_neighbours(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarra
 def nearest_vectors(embeddings: DataFrame, is_query: str, k: int = NEIGHBOURS, recall: float = RECALL) -> DataFrame:
     """The ``k`` nearest rows of each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``is_query`` is a condition on ``vec_id``. Candidates are all rows but the query's own;
-    equal scores go to the smaller id. For rows that cannot be compared see ``usable``: they
-    are neither queries nor candidates.
+    ``is_query`` is a condition on ``vec_id``. Candidates are all rows but the query's own that
+    have a vector of its length; equal scores go to the smaller id. ``usable`` says which rows
+    can be compared and how repeated ones count: the others are neither queries nor candidates.
     """
-    everything = usable(embeddings).select("vec_id", "vector")
+    found = [_search(rows.select("vec_id", "vector"), is_query, k, recall) for rows in usable(embeddings)]
+    if not found:
+        return embeddings.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _search(everything: DataFrame, is_query: str, k: int, recall: float) -> DataFrame:
+    """``nearest_vectors`` among vectors of one length."""
     # Of equal vectors, only the k + 1 with the smallest ids can be among the nearest k.
     copies = Window.partitionBy("vector").orderBy("vec_id")
     rows = materialize(everything.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy"))
     n_rows = rows.count()
-    sample_ids, points = sample(rows, n_rows, SAMPLE_VECTORS)
-    if not len(points):
-        return rows.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    sample_ids, points = sample(rows, n_rows)
     leaves = max(1, round(n_rows**0.5 / 2))
     tree = Tree.grow(points, max(1, len(points) // leaves))
     context = rows.sparkSession.sparkContext

@@ -8,28 +8,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.llm.blocks import UNIT
+from clickcredit.session import materialize
 
 
-def usable(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``label`` and ``vector`` (doubles) of the rows that can be compared.
+#: A sample that shapes an index holds at most about so many vectors, and so many numbers in all.
+SAMPLE_VECTORS, SAMPLE_VALUES = 20_000, 8_000_000
 
-    NULL and zero vectors, and those with a NULL or non-finite component, take no part. Nor
-    do vectors of another length than most.
+
+def usable(embeddings: DataFrame) -> list[DataFrame]:
+    """``vec_id``, ``label`` and ``vector`` (doubles) of the rows that can be compared, per length.
+
+    Vectors of different lengths cannot be compared, so there is one DataFrame for each length;
+    a table holds few, one per model that made its vectors. NULL and zero vectors, those with a
+    NULL or non-finite component, and rows without an id take no part. An id names one vector:
+    repeated rows count once, and of different vectors with one id the smallest counts.
     """
-    rows = embeddings.select(
-        F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>").alias("vector")
-    ).where(
-        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0)
+    vector = F.col("embedding").cast("array<double>")
+    rows = (
+        embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.struct(vector.alias("vector"), "label").alias("row"))
+        .where(
+            F.col("vec_id").isNotNull()
+            & F.forall("row.vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+            & F.exists("row.vector", lambda x: x != 0)
+        )
+        .groupBy("vec_id")
+        .agg(F.min("row").alias("row"))
+        .select("vec_id", "row.label", "row.vector")
     )
-    lengths = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n"))
-    most = lengths.orderBy(F.desc("n"), "size").first()
-    return rows.where(F.size("vector") == (most["size"] if most else 0))
+    rows = materialize(rows)
+    lengths = sorted(row[0] for row in rows.select(F.size("vector")).distinct().collect())
+    return [rows.where(F.size("vector") == length) for length in lengths]
 
 
-def sample(rows: DataFrame, n_rows: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and vectors of about ``size`` of the ``n_rows`` rows, the same at each run."""
-    share = int(min(1.0, size / max(n_rows, 1)) * 1_000_000) + 1
+def sample(rows: DataFrame, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and vectors of a bounded part of the ``n_rows`` rows, the same at each run."""
+    size = min(SAMPLE_VECTORS, SAMPLE_VALUES // len(rows.first()["vector"]) + 1)
+    share = int(min(1.0, size / n_rows) * 1_000_000) + 1
     held = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).select("vec_id", "vector").toArrow()
     ids = held["vec_id"].to_numpy()
     order = np.argsort(ids)

@@ -69,6 +69,35 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(found[i].n_links == 0 and found[i].kept for i in found if i >= len(points))
 
 
+def test_each_length_is_compared_by_itself_and_repeated_rows_count_once(spark):
+    """Two lengths, equally valid; every third row is there twice, and one id has a second vector."""
+    rng = np.random.default_rng(3)
+    vectors = {i: rng.normal(size=3 + i % 5 // 4) for i in range(60)}
+    for i in range(0, 50, 10):
+        vectors[i + 5] = vectors[i] * 2
+    rows = [(i, v.tolist(), 1) for i, v in vectors.items()]
+    rows += rows[::3] + [(1, [9e9] * 3, 1), (None, [1.0] * 3, 1), (None, [1.0] * 3, 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+
+    found = {}
+    for r in vector_search.nearest_vectors(table, "vec_id % 2 = 0", k=70).collect():
+        found.setdefault(r.query_id, []).append((r["rank"], r.vec_id))
+    assert set(found) == set(range(0, 60, 2))
+    for query, own in found.items():
+        others = [i for i in vectors if i != query and len(vectors[i]) == len(vectors[query])]
+        ranked = sorted(others, key=lambda i: (-(vectors[i] * vectors[query]).sum(), i))
+        assert sorted(own) == list(enumerate(ranked, 1))
+
+    def linked(a, b):
+        same = len(vectors[a]) == len(vectors[b]) and a != b
+        return same and vectors[a] @ vectors[b] / np.linalg.norm(vectors[a]) / np.linalg.norm(vectors[b]) >= 0.98
+
+    rows = vector_duplicates.near_duplicate_vectors(table).collect()
+    assert len(rows) == 61
+    assert {r.vec_id: r.n_links for r in rows} == {i: sum(linked(i, j) for j in vectors) for i in vectors} | {None: 0}
+    assert sum(r.n_links > 0 for r in rows) >= 10
+
+
 def test_no_vectors_no_links(spark):
     assert vector_duplicates.near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
     lone = vector_duplicates.near_duplicate_vectors(spark.createDataFrame([(3, None, 1)], SCHEMA)).collect()
