@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import re
 from dataclasses import dataclass
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +24,14 @@ from pyspark.sql import DataFrame, SparkSession
 from clickcredit.llm.texts import bounded, strings
 
 MARKER = "▁"
-#: A task forgets the words it has segmented when they are more than this.
-REMEMBERED_WORDS = 500_000
+#: A task forgets the words it has segmented when they take more bytes than this.
+REMEMBERED_BYTES = 150_000_000
+#: Longer words, such as whole paragraphs of a script without spaces, hardly come twice.
+REMEMBERED_LENGTH = 50
 #: How much less likely than the rarest piece a character without a piece is.
 _UNKNOWN_PENALTY = 10.0
+#: About what a dictionary needs for an entry, besides the word and its ids.
+_ENTRY_BYTES = 100
 _WORD = re.compile(f"{MARKER}*[^{MARKER}]+|{MARKER}+")
 
 
@@ -188,17 +193,23 @@ class Encoder:
     """Encodes texts, remembering the words it has seen."""
 
     def __init__(self, model: Pieces):
-        self.model, self.known = model, {}
+        self.model, self.known, self.bytes = model, {}, 0
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Each text's ids; an empty text has none."""
         split = [_WORD.findall(MARKER + text.replace(" ", MARKER)) if text else [] for text in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known = {}
+        if self.bytes > REMEMBERED_BYTES:
+            self.known, self.bytes = {}, 0
         new = sorted(set().union(*split).difference(self.known))
         if new:
             self.known.update(zip(new, segment(new, self.model)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
+        for word in new:
+            if len(word) > REMEMBERED_LENGTH:
+                del self.known[word]
+            else:
+                self.bytes += getsizeof(word) + getsizeof(self.known[word]) + _ENTRY_BYTES
+        return found
 
 
 def decode(ids: np.ndarray, model: Pieces) -> str:
@@ -207,7 +218,10 @@ def decode(ids: np.ndarray, model: Pieces) -> str:
 
 
 def encode_texts(docs: DataFrame, model: Pieces) -> DataFrame:
-    """``doc_id``, ``ids``, their number, and whether decoding them gives the text back; NULL is an empty text."""
+    """``doc_id``, ``ids``, their number, and whether decoding them gives the text back.
+
+    One row for each row of ``docs``, also for repeated ones. NULL is an empty text.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches):

@@ -249,6 +249,33 @@ def test_language_of_held_out_texts(spark):
     assert language.identify(docs, language.train(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_rare_languages_are_learned_or_left_out(spark):
+    """A language with few texts among many, and one whose only text has no letters."""
+    rng = random.Random(6)
+    texts = [" ".join(made_up_words(rng, 20, "abcdefg")) for _ in range(2000)]
+    rare = [" ".join(made_up_words(rng, 20, "uvwxyz")) for _ in range(12)]
+    docs = documents(spark, [*texts, *rare, "12 34", "ščř žýá íéů"], ["aa"] * 2000 + ["bb"] * 12 + ["cc", None])
+    model = language.train(docs, sample_texts=60)
+    assert model.languages == ["aa", "bb"]
+    found = [r.lang_pred for r in language.identify(docs, model).orderBy("doc_id").collect()]
+    assert found[:2013] == ["aa"] * 2000 + ["bb"] * 12 + ["und"]
+
+
+def test_language_scores_equal_a_plain_count(spark):
+    """Scores do not depend on the texts beside a text, and repeated n-grams count each time."""
+    rng = random.Random(7)
+    texts = [" ".join(made_up_words(rng, rng.randrange(1, 5), "abcde")) for _ in range(40)]
+    model = language.train(documents(spark, texts, ["aa", "bb"] * 20))
+    docs = documents(spark, texts)
+    scores = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs.repartition(3), model).collect()}
+    for i, text in enumerate(texts):
+        total = model.prior.copy()
+        for bucket in language._buckets([text])[0]:
+            total += model.weights[:, bucket]
+        posterior = np.exp(total - total.max()) / np.exp(total - total.max()).sum()
+        assert scores[i] == (model.languages[total.argmax()], pytest.approx(posterior.max(), rel=1e-4))
+
+
 def test_quality_of_held_out_texts(spark):
     rng = random.Random(2)
     good = [rng.random() < 0.7 for _ in range(400)]

@@ -55,6 +55,16 @@ def test_encoded_rows_restore_their_texts(spark, model):
     assert rows[0].ids == rows[1].ids == []
 
 
+def test_words_are_remembered_within_a_bound(model, monkeypatch):
+    """Texts without spaces are one word each; they are encoded, but not kept."""
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", 20_000)
+    rng, encoder = random.Random(8), pieces.Encoder(model)
+    for _ in range(20):
+        texts = ["".join(rng.choice("漢字仮名交文") for _ in range(3000)), " ".join(str(rng.random())[2:8] for _ in range(60))]
+        assert [pieces.decode(ids, model) for ids in encoder.encode(texts)] == texts
+        assert max(map(len, encoder.known)) <= pieces.REMEMBERED_LENGTH and encoder.bytes < 40_000
+
+
 def test_a_marker_in_the_text_reads_back_as_a_space(model):
     assert pieces.decode(pieces.Encoder(model).encode(["a▁b"])[0], model) == "a b"
 
