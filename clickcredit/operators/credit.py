@@ -118,24 +118,9 @@ def match_targets(touches: DataFrame, orders: DataFrame) -> DataFrame:
     equi-joined with touches on visitor, market, target type and integer id, then
     filtered on time. Equal to the either-or test, with far fewer pairs.
     """
-    o = (
-        orders.select(
-            *[F.col(c).alias(f"o_{c}") for c in ("visitor_id", "site")],
-            *PAIR_ORDER_COLUMNS,
-            F.explode(order_targets(F.col("id_l1"), F.col("id_l2"), F.col("id_l3"), F.col("deals"))).alias("t"),
-        )
-        .select("*", F.col("t.target_type").alias("o_target_type"), F.col("t.target_num").alias("o_target_num"))
-        .drop("t")
-    )
-    t = creditable_touches(touches)
-    cond = (
-        (F.col("visitor_id") == F.col("o_visitor_id"))
-        & (F.col("site") == F.col("o_site"))
-        & (F.col("target_type") == F.col("o_target_type"))
-        & (F.col("target_num") == F.col("o_target_num"))
-        & (F.col("touch_time") <= F.col("track_time"))
-    )
-    return t.join(o, cond, "inner").select(PAIR_COLUMNS).distinct()
+    targets = order_targets(F.col("id_l1"), F.col("id_l2"), F.col("id_l3"), F.col("deals"))
+    aimed = orders.select("visitor_id", "site", *PAIR_ORDER_COLUMNS, F.explode(targets).alias("t")).select("*", "t.*")
+    return _prior_pairs(creditable_touches(touches), aimed, TARGET_KEYS)
 
 
 def _prior_pairs(touches: DataFrame, orders: DataFrame, keys: list[str]) -> DataFrame:

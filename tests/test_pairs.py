@@ -17,7 +17,7 @@ def relations(spark):
     return p.touches.localCheckpoint(), p.reconciled_orders.localCheckpoint()
 
 
-@pytest.mark.parametrize("list_pairs", [credit.join_prior_touches])
+@pytest.mark.parametrize("list_pairs", [credit.join_prior_touches, credit.match_targets])
 def test_pairs_are_not_shuffled(spark, list_pairs):
     plan = list_pairs(*relations(spark))._jdf.queryExecution().executedPlan().toString()
     above, join, _ = plan.partition("Join")
@@ -25,7 +25,7 @@ def test_pairs_are_not_shuffled(spark, list_pairs):
     assert "Exchange" not in above and "Aggregate" not in above
 
 
-@pytest.mark.parametrize("list_pairs", [credit.join_prior_touches])
+@pytest.mark.parametrize("list_pairs", [credit.join_prior_touches, credit.match_targets])
 def test_blocks_of_a_hot_visitor_give_every_pair_once(spark, monkeypatch, list_pairs):
     monkeypatch.setattr(credit, "BLOCK_ROWS", 7)
     monkeypatch.setattr(credit, "PAIRS_PER_TASK", 500)
