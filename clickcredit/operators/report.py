@@ -116,23 +116,31 @@ def gmv_by_horizon(report: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> D
     return report.select(*OUT_KEYS, *[f"gmv_{h}h" for h in horizons])
 
 
+def _estimated_sessions(precision: int) -> Column:
+    """Distinct sessions from a HyperLogLog sketch of ``2 ** precision`` registers, at least 1.
+
+    The sketch lists its few values until registers take less room. Most groups have a handful of
+    sessions, so a task's memory follows its rows, not registers for every group.
+    """
+    return F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("session_id", precision)), F.lit(1))
+
+
 def approx_attribution_report(
-    touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS, rsd: float = 0.01
+    touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS, precision: int = 14
 ) -> DataFrame:
-    """The report with sessions estimated by HyperLogLog++; the rest stays exact.
+    """The report with sessions estimated by HyperLogLog; the rest stays exact.
 
     Sessions are the one distinct count over all touches. Estimating it sends one sketch per
     task and group instead of every (group, session) pair.
     """
-    sessions = F.greatest(F.approx_count_distinct("session_id", rsd), F.lit(1))
-    return attribution_report(touches, credited, horizons, sessions)
+    return attribution_report(touches, credited, horizons, _estimated_sessions(precision))
 
 
-def approx_session_counts(touches: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_session_counts(touches: DataFrame, precision: int = 14) -> DataFrame:
     """Approximate distinct sessions per report group (never below 1 for a group)."""
     return (
         touches.groupBy(*GROUP_KEYS)
-        .agg(F.greatest(F.approx_count_distinct("session_id", rsd), F.lit(1)).cast("bigint").alias("total_sessions"))
+        .agg(_estimated_sessions(precision).cast("bigint").alias("total_sessions"))
         .withColumnRenamed("session_date", "event_date")
         .select(*OUT_KEYS, "total_sessions")
     )

@@ -22,6 +22,12 @@ def test_every_group_is_within_tolerance(spark):
     assert counts.where("abs(total_sessions - 10000) > 500").count() == 0
 
 
+def test_groups_with_few_sessions_are_listed_instead_of_estimated(spark):
+    """A sketch of full size for every small group would fill a task's memory."""
+    counts = report.approx_session_counts(many_sessions(spark, 500, 1000))
+    assert counts.where("abs(total_sessions - 1000) > 1").count() == 0
+
+
 def test_top_labels_are_those_with_most_sessions(spark):
     touches = many_sessions(spark, 40, 2000)
     number = F.substring("event_label", 2, 9).cast("int")
