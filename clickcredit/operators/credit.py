@@ -153,6 +153,15 @@ def _prior_pairs(touches: DataFrame, orders: DataFrame, keys: list[str]) -> Data
     return met.where("touch_time <= track_time").select(PAIR_COLUMNS)
 
 
+def ordered_touches(touches: DataFrame, orders: DataFrame) -> DataFrame:
+    """Creditable touches whose target their visitor ordered at some time; only these can win.
+
+    Store them before ``winning_touches``, which reads its touches several times.
+    """
+    targets = order_target_rows(orders).select(*TARGET_KEYS).distinct()
+    return creditable_touches(touches).join(targets, TARGET_KEYS, "left_semi").select(*TOUCH_COLUMNS)
+
+
 def winning_touches(touches: DataFrame, orders: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Winning (touch, order row) pairs: the latest matching touch per order, ties kept.
 

@@ -60,9 +60,14 @@ def _outcomes(credited: DataFrame, horizons: tuple[int, ...], keys: list[str]) -
     )
 
 
-def _grouped(touches: DataFrame, credited: DataFrame, horizons: tuple[int, ...], keys: list[str], sessions: Column) -> DataFrame:
-    """Sessions of every group of touches, with the group's outcomes (0 without any)."""
-    clicked = touches.groupBy(*keys).agg(sessions.cast("bigint").alias("total_sessions"), F.count("*").alias("all_touches"))
+def clicked_groups(touches: DataFrame, keys: list[str] = GROUP_KEYS, sessions: Column | None = None) -> DataFrame:
+    """Sessions and touches of every group. ``sessions`` replaces the exact distinct count of ``session_id``."""
+    counted = F.count_distinct("session_id") if sessions is None else sessions
+    return touches.groupBy(*keys).agg(counted.cast("bigint").alias("total_sessions"), F.count("*").alias("all_touches"))
+
+
+def _with_outcomes(clicked: DataFrame, credited: DataFrame, horizons: tuple[int, ...], keys: list[str]) -> DataFrame:
+    """Groups of touches with their outcomes (0 without any)."""
     # Credited touches have no NULL key, so groups with one match nothing, as they should.
     both = clicked.join(_outcomes(credited, horizons, keys), keys, "left")
     some_uncredited = F.col("all_touches") > F.coalesce("credited_touches", F.lit(0))
@@ -85,9 +90,12 @@ def attribution_report(
     ``touches`` are distinct landing touches and ``credited`` the rows of those that earned an
     order. ``sessions`` replaces the exact distinct count of ``session_id``.
     """
-    exact = F.count_distinct("session_id")
-    grouped = _grouped(touches, credited, horizons, GROUP_KEYS, exact if sessions is None else sessions)
-    return grouped.withColumnRenamed("session_date", "event_date")
+    return report_of_groups(clicked_groups(touches, sessions=sessions), credited, horizons)
+
+
+def report_of_groups(clicked: DataFrame, credited: DataFrame, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+    """The report from ``clicked_groups``, which several reports can share: a group lies within one day."""
+    return _with_outcomes(clicked, credited, horizons, GROUP_KEYS).withColumnRenamed("session_date", "event_date")
 
 
 def _horizon_names(h: int) -> list[str]:
@@ -153,7 +161,7 @@ def label_conversion_rates(touches: DataFrame, credited: DataFrame, horizons: tu
     Distinct counts over the whole window cannot be summed from daily report rows.
     """
     keys = ["event_label", "site"]
-    out = _grouped(touches, credited, horizons, keys, F.count_distinct("session_id"))
+    out = _with_outcomes(clicked_groups(touches, keys), credited, horizons, keys)
     return out.select(
         *keys,
         "total_sessions",

@@ -92,11 +92,11 @@ def landing_hit_rows(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
 def landing_touches(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """Distinct landing touches of scoped sessions (identical hits become one touch).
 
-    Repeated sessions and exact repeat hits collapse here; the distinct hashes all
-    nine columns, so one heavy visitor does not land in one task, and partial
-    aggregation drops repeats before the shuffle.
+    Repeated sessions and exact repeat hits collapse here. Rows are dealt by session and
+    label, so one heavy visitor does not land in one task, and sessions can be counted per
+    label without dealing all touches again.
     """
-    return landing_hit_rows(sessions, cfg).distinct()
+    return landing_hit_rows(sessions, cfg).repartition("session_id", "event_label").distinct()
 
 
 def dedupe_touches(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ class AttributionPlan:
 
     def seed(self, **relations: DataFrame) -> "AttributionPlan":
         """Use already computed relations (for example ``orders`` or ``touches``) in this plan."""
-        unknown = set(relations) - {"orders", "packs", "tracked", "sessions", "touches", "credit_touches"}
+        unknown = set(relations) - {"orders", "packs", "tracked", "sessions", "touches", "credit_touches", "ordered_touches", "clicked"}
         if unknown:
             raise ValueError(f"cannot seed {sorted(unknown)}")
         self.__dict__.update(relations)
@@ -126,9 +126,15 @@ class AttributionPlan:
     def matches(self) -> DataFrame:
         return credit.match_targets(self.credit_touches, self.credit_orders)
 
+    @cached_property
+    def ordered_touches(self) -> DataFrame:
+        """The touches that can win an order; few, and read several times to find the winners."""
+        rows = credit.ordered_touches(self.credit_touches, self.credit_orders)
+        return materialize(rows) if self.materialize else rows
+
     @cached_property
     def wins(self) -> DataFrame:
-        return credit.winning_touches(self.credit_touches, self.credit_orders, self.cfg)
+        return credit.winning_touches(self.ordered_touches, self.credit_orders, self.cfg)
 
     @cached_property
     def last_touch(self) -> DataFrame:
@@ -145,23 +151,29 @@ class AttributionPlan:
         return credit.with_uncredited(self.credit_touches, self.credited)
 
     # Report ----------------------------------------------------------------
+    @cached_property
+    def clicked(self) -> DataFrame:
+        return report.clicked_groups(self.credit_touches)
+
     @cached_property
     def report(self) -> DataFrame:
-        return report.attribution_report(self.credit_touches, self.credited, self.cfg.horizons)
+        return report.report_of_groups(self.clicked, self.credited, self.cfg.horizons)
 
 
 def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]) -> list[AttributionPlan]:
     """One plan per run date, sharing scans computed once for the union of their windows.
 
-    Sessions are unnested into touches once for all dates, and orders, packs and
-    tracking lines are scoped once; each date's plan only filters them to its own
-    window. Equal to building each date's plan from the raw inputs.
+    Sessions are unnested into touches and counted per group once for all dates, and orders,
+    packs and tracking lines are scoped once; each date's plan only filters them to its own
+    window. Touches that no date's orders point at are left out of the credit step once, too.
+    Equal to building each date's plan from the raw inputs.
     """
     first, last = min(days), max(days)
     wide_cfg = replace(cfg, as_of=last, lookback_days=cfg.lookback_days + (last - first).days)
     wide = AttributionPlan(inputs, wide_cfg)
     created = F.to_date(F.col("created_at"))
     touches_all = materialize(wide.touches)
+    clicked_all = materialize(report.clicked_groups(touches_all))
     orders_all = materialize(wide.orders)
     tracked_all = materialize(wide.tracked)
     packs_all = materialize(
@@ -177,6 +189,7 @@ def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]
             AttributionPlan(inputs, day_cfg).seed(
                 touches=touches_then,
                 credit_touches=touches_then,  # stored already: no copy for each date
+                clicked=clicked_all.where(date_in_window(F.col("session_date"), day_cfg)),
                 orders=orders_all.where(date_in_window(F.col("order_date"), day_cfg)),
                 tracked=tracked_all.where(date_in_window(F.col("date"), day_cfg)),
                 packs=packs_all.where(date_in_window(F.col("created_date"), day_cfg))
@@ -184,4 +197,7 @@ def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]
                 .distinct(),
             )
         )
+    ordered_all = materialize(credit.ordered_touches(touches_all, reduce(DataFrame.unionByName, [p.credit_orders for p in plans])))
+    for p in plans:
+        p.seed(ordered_touches=ordered_all.where(date_in_window(F.col("session_date"), p.cfg)))
     return plans

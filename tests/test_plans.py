@@ -1,7 +1,9 @@
 """Physical plan checks: pushed filters, pruned hits, no Python, no pair explosions."""
 
+import datetime as dt
+
 from clickcredit.config import AttributionConfig
-from clickcredit.plans.pipeline import AttributionPlan
+from clickcredit.plans.pipeline import AttributionPlan, daily_plans
 from clickcredit.sources.tables import read_inputs
 from tests.support import scale_dir
 
@@ -34,3 +36,10 @@ def test_heavy_visitor_top_k_is_limited_before_the_shuffle(spark):
 
     p = AttributionPlan.build(read_inputs(spark, scale_dir("sf0.001")), AttributionConfig())
     assert "WindowGroupLimit" in physical(heavy_visitors(p.touches))
+
+
+def test_runs_of_several_dates_count_sessions_once(spark):
+    inputs = read_inputs(spark, scale_dir("sf0.001"))
+    last = AttributionPlan.build(inputs).cfg.as_of
+    for p in daily_plans(inputs, AttributionConfig(), [last - dt.timedelta(days=1), last]):
+        assert "count(distinct session_id" not in p.report._jdf.queryExecution().optimizedPlan().toString()
