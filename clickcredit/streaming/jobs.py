@@ -182,28 +182,26 @@ class IncrementalAttribution:
         affected = trx.join(matched, "order_id", "left_semi")
         all_tracked = self.tracked.rows(before_epoch=epoch + 1).distinct()
         rows = orders.reconciled_orders(orders.latest_tracking(orders.reconcile_purchases(affected, all_tracked)))
-        self.reconciled.write(rows, matched, epoch)
+        self.reconciled.write(materialize(rows), matched, epoch)
         return matched
 
     def update_credits(self, new_touches: DataFrame, changed_orders: DataFrame, epoch: int) -> DataFrame:
         """Recompute the winners of orders whose rows changed or whose visitors clicked anew."""
-        rec = self.reconciled.current(epoch + 1)
+        rec = materialize(self.reconciled.current(epoch + 1))
         visitors = new_touches.select("visitor_id", "site").distinct()
         by_visitor = rec.join(visitors, ["visitor_id", "site"], "left_semi").select("order_id")
         affected = materialize(by_visitor.unionByName(changed_orders.select("order_id")).distinct())
-        order_rows = rec.join(affected, "order_id", "left_semi")
-        their_touches = self.touches.rows(before_epoch=epoch + 1).join(
-            order_rows.select("visitor_id", "site").distinct(), ["visitor_id", "site"], "left_semi"
-        )
+        order_rows = materialize(rec.join(affected, "order_id", "left_semi"))
+        their_touches = materialize(credit.ordered_touches(self.touches.rows(before_epoch=epoch + 1), order_rows))
         wins = credit.winning_touches(their_touches, order_rows, self.cfg).select(*TOUCH_COLUMNS, *DETAIL_ORDER_COLUMNS)
-        self.credits.write(wins, affected, epoch)
+        self.credits.write(materialize(wins), affected, epoch)
         return affected
 
     def update_report(self, new_touches: DataFrame, affected_orders: DataFrame, epoch: int) -> None:
         """Recompute the report groups of new touches and of old and new winners of changed orders."""
         before = self.credits.current(epoch).join(affected_orders, "order_id", "left_semi")
         after = self.credits.current(epoch + 1)
-        groups = (
+        groups = materialize(
             new_touches.select(*GROUP_KEYS)
             .unionByName(before.select(*GROUP_KEYS))
             .unionByName(after.join(affected_orders, "order_id", "left_semi").select(*GROUP_KEYS))
@@ -212,7 +210,7 @@ class IncrementalAttribution:
         group_touches = join_null_safe(self.touches.rows(before_epoch=epoch + 1), groups, GROUP_KEYS, "left_semi")
         credited = credit.credited_rows(join_null_safe(after, groups, GROUP_KEYS, "left_semi"), self.cfg)
         rows = report.attribution_report(group_touches, credited, self.cfg.horizons)
-        self.report.write(rows, groups.withColumnRenamed("session_date", "event_date"), epoch)
+        self.report.write(materialize(rows), groups.withColumnRenamed("session_date", "event_date"), epoch)
 
 
 def _tagged_inputs(spark: SparkSession, data_dir: str, cfg: AttributionConfig, with_sessions: bool) -> DataFrame:

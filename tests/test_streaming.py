@@ -12,7 +12,8 @@ from clickcredit.config import AttributionConfig
 from clickcredit.plans import jobs
 from clickcredit.sources.tables import input_path
 from clickcredit.streaming import jobs as stream_jobs
-from tests.builders import AS_OF, hit, session, tables, write_tables
+from clickcredit.streaming.changelog import Changelog
+from tests.builders import AS_OF, golden_inputs, hit, session, tables, write_tables
 from tests.support import scale_dir, spark_rows
 
 
@@ -111,3 +112,18 @@ def test_late_sessions_of_a_closed_day_are_dropped(spark, scratch_dir):
     ]
     add(2, 23)  # a closed day that had no session
     assert stream_jobs.stream_report_watermarked(spark, data, AS_OF).count() == 1
+
+
+def test_batches_compute_their_results_once(spark, scratch_dir, monkeypatch):
+    """A stored result is written twice over: as rows, and as the keys that still have some."""
+    data = write_tables(golden_inputs(spark), os.path.join(scratch_dir, "inputs"))
+    plans, write = [], Changelog.write
+
+    def watched(self, rows, changed_keys, epoch):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        write(self, rows, changed_keys, epoch)
+
+    monkeypatch.setattr(Changelog, "write", watched)
+    stream_jobs.stream_attribution_report(spark, data, AS_OF)
+    assert len(plans) >= 3
+    assert not any("Join" in p or "Aggregate" in p for p in plans)
