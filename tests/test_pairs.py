@@ -1,10 +1,12 @@
 """Lists of touch/order pairs: complete, spread over tasks, and never shuffled."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickcredit.config import AttributionConfig
-from clickcredit.operators import credit
+from clickcredit.operators import credit, journeys
 from clickcredit.plans.pipeline import AttributionPlan
 from tests.brute_force import match_all_pairs
 from tests.builders import AS_OF
@@ -40,3 +42,10 @@ def test_blocks_of_a_hot_visitor_give_every_pair_once(spark, monkeypatch, list_p
     assert spark_rows(found) == spark_rows(expected)
     tasks = found.where("visitor_id = 'kiosk'").groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) > 3
+
+
+def test_orders_are_dealt_once_after_their_labels_are_counted(spark):
+    p = AttributionPlan.build(skewed_inputs(spark), AttributionConfig(as_of=AS_OF))
+    paths = journeys.touch_paths(p.credit_touches, p.credit_orders, p.credited, p.cfg)
+    plan = paths._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(order_id#\w+, event_label#", plan)
