@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from clickcredit.functions.money import MONEY
 from clickcredit.functions.times import elapsed_hours
-from clickcredit.operators.touches import TOUCH_COLUMNS
+from clickcredit.operators.touches import GROUP_KEYS, TOUCH_COLUMNS
 
-GROUP_KEYS = ["event_label", "platform", "site", "session_date"]
 OUT_KEYS = ["event_label", "platform", "site", "event_date"]
 HORIZONS = (24, 48, 72, 168)
 

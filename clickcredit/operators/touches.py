@@ -26,6 +26,12 @@ TOUCH_COLUMNS = [
 # The eight touch columns that identify a credited touch (all but the session).
 TOUCH_KEYS = [c for c in TOUCH_COLUMNS if c != "session_id"]
 
+# What the report groups touches by.
+GROUP_KEYS = ["event_label", "platform", "site", "session_date"]
+
+# Tasks that share the touches of one part of the sessions' files (128 MB by default).
+TASKS_PER_SPLIT = 4
+
 
 def explode_hits(sessions: DataFrame, with_index: bool = False) -> DataFrame:
     """One row per hit (column ``hit``); sessions with NULL or empty hits vanish.
@@ -89,14 +95,20 @@ def landing_hit_rows(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     return hits.select(touch_projection(cfg))
 
 
-def landing_touches(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
+def landing_touches(sessions: DataFrame, cfg: AttributionConfig, tasks: int | None = None) -> DataFrame:
     """Distinct landing touches of scoped sessions (identical hits become one touch).
 
-    Repeated sessions and exact repeat hits collapse here. Rows are dealt by session and
-    label, so one heavy visitor does not land in one task, and sessions can be counted per
-    label without dealing all touches again.
+    Repeated sessions and exact repeat hits collapse here. Rows are dealt by report group, so one
+    heavy visitor does not land in one task, and what is counted per group shuffles little more
+    than the groups. Even a label with every click spreads over its days, markets and platforms.
+    The target follows from the label, so it is added to the distinct rows. ``tasks`` fixes the
+    number of tasks; without it Spark chooses.
     """
-    return landing_hit_rows(sessions, cfg).repartition("session_id", "event_label").distinct()
+    hits = landing_hit_rows(sessions, cfg).drop("target_id", "target_type")
+    dealt = hits.repartition(*GROUP_KEYS) if tasks is None else hits.repartition(tasks, *GROUP_KEYS)
+    label = F.col("event_label")
+    target = {"target_id": label_target_id(label, cfg.deal_prefix_length), "target_type": label_target_type(label)}
+    return dealt.distinct().withColumns(target).select(*TOUCH_COLUMNS)
 
 
 def dedupe_touches(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:

@@ -102,7 +102,9 @@ class AttributionPlan:
     # Touches ---------------------------------------------------------------
     @cached_property
     def touches(self) -> DataFrame:
-        return touches.landing_touches(self.sessions, self.cfg)
+        # As many tasks as the files ask for, so that the memory of one does not grow with them.
+        splits = self.sessions.select("date").rdd.getNumPartitions()
+        return touches.landing_touches(self.sessions, self.cfg, max(1, splits) * touches.TASKS_PER_SPLIT)
 
     # Shared inputs of the credit step ----------------------------------------
     # Touches and reconciled orders feed several joins of the credit step. They

@@ -43,3 +43,17 @@ def test_runs_of_several_dates_count_sessions_once(spark):
     last = AttributionPlan.build(inputs).cfg.as_of
     for p in daily_plans(inputs, AttributionConfig(), [last - dt.timedelta(days=1), last]):
         assert "count(distinct session_id" not in p.report._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_tasks_for_touches_follow_the_size_of_the_sessions(spark):
+    """Their number comes from the files, not from the session's number of shuffle partitions."""
+    sessions = read_inputs(spark, scale_dir("sf0.01"))
+    name, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    tasks = []
+    try:
+        for size in ("128m", "64k"):
+            spark.conf.set(name, size)
+            tasks.append(AttributionPlan.build(sessions).touches.rdd.getNumPartitions())
+    finally:
+        spark.conf.set(name, before)
+    assert tasks[1] >= 4 * tasks[0]
