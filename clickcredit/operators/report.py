@@ -13,7 +13,7 @@ credited touches is compared with the number of touches.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickcredit.functions.money import MONEY
@@ -59,6 +59,24 @@ def _outcomes(credited: DataFrame, horizons: tuple[int, ...], keys: list[str]) -
     )
 
 
+def mark_sessions(touches: DataFrame) -> DataFrame:
+    """``touches`` with ``opens_session``: true for one touch of each session in a report group.
+
+    Landing touches are dealt by group, so this costs no shuffle, and marks can be counted without
+    sending every session of a group.
+    """
+    # Long texts with equal beginnings sort slowly; their hash goes first.
+    keys = [*GROUP_KEYS, "session_id"]
+    own = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("touch_time")
+    first = F.row_number().over(own) == F.lit(1)
+    return touches.withColumn("opens_session", first & F.col("session_id").isNotNull())
+
+
+def marked_groups(marked: DataFrame) -> DataFrame:
+    """``clicked_groups`` of touches that ``mark_sessions`` marked."""
+    return clicked_groups(marked, sessions=F.count_if("opens_session"))
+
+
 def clicked_groups(touches: DataFrame, keys: list[str] = GROUP_KEYS, sessions: Column | None = None) -> DataFrame:
     """Sessions and touches of every group. ``sessions`` replaces the exact distinct count of ``session_id``."""
     counted = F.count_distinct("session_id") if sessions is None else sessions

@@ -111,9 +111,14 @@ class AttributionPlan:
     # are computed once into the shared checkpoint folder, so the largest input
     # (sessions) is scanned and unnested once per run, and a lost executor
     # re-reads them instead of recomputing the lineage.
+    @cached_property
+    def marked_touches(self) -> DataFrame:
+        rows = report.mark_sessions(self.touches)
+        return materialize(rows) if self.materialize else rows
+
     @cached_property
     def credit_touches(self) -> DataFrame:
-        return materialize(self.touches) if self.materialize else self.touches
+        return self.marked_touches.select(*touches.TOUCH_COLUMNS)
 
     @cached_property
     def credit_orders(self) -> DataFrame:
@@ -155,7 +160,7 @@ class AttributionPlan:
     # Report ----------------------------------------------------------------
     @cached_property
     def clicked(self) -> DataFrame:
-        return report.clicked_groups(self.credit_touches)
+        return report.marked_groups(self.marked_touches)
 
     @cached_property
     def report(self) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from clickcredit.config import AttributionConfig
+from clickcredit.operators import report
 from clickcredit.plans.pipeline import AttributionPlan, daily_plans
 from clickcredit.sources.tables import read_inputs
 from tests.support import scale_dir
@@ -57,3 +58,24 @@ def test_tasks_for_touches_follow_the_size_of_the_sessions(spark):
     finally:
         spark.conf.set(name, before)
     assert tasks[1] >= 4 * tasks[0]
+
+
+def test_a_report_shuffles_groups_instead_of_sessions(spark):
+    p = AttributionPlan.build(read_inputs(spark, scale_dir("sf0.001")), AttributionConfig())
+    assert "count(distinct session_id" not in p.report._jdf.queryExecution().optimizedPlan().toString()
+    dealt_once = AttributionPlan.build(p.inputs, p.cfg, materialize=False).clicked
+    assert physical(dealt_once).count("Exchange hashpartitioning") == 1
+    exact = report.clicked_groups(p.credit_touches)
+    assert p.clicked.exceptAll(exact).count() == exact.exceptAll(p.clicked).count() == 0
+
+
+def test_marks_count_sessions_like_a_distinct_count(spark):
+    """Made-up touches: repeated sessions, an unknown session, and an unknown platform."""
+    day = dt.date(2026, 3, 10)
+    rows = [("a", "iOS", "s1", 1), ("a", "iOS", "s1", 2), ("a", "iOS", "s2", 1), ("a", None, "s1", 1), ("b", "iOS", None, 1), ("b", "iOS", None, 2)]
+    touches = spark.createDataFrame(
+        [(label, platform, "MLA", day, session, at) for label, platform, session, at in rows],
+        "event_label string, platform string, site string, session_date date, session_id string, touch_time int",
+    )
+    found = {(r.event_label, r.platform): (r.total_sessions, r.all_touches) for r in report.marked_groups(report.mark_sessions(touches)).collect()}
+    assert found == {("a", "iOS"): (2, 3), ("a", None): (1, 1), ("b", "iOS"): (0, 2)}
