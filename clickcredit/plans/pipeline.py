@@ -179,8 +179,8 @@ def daily_plans(inputs: InputTables, cfg: AttributionConfig, days: list[dt.date]
     wide_cfg = replace(cfg, as_of=last, lookback_days=cfg.lookback_days + (last - first).days)
     wide = AttributionPlan(inputs, wide_cfg)
     created = F.to_date(F.col("created_at"))
-    touches_all = materialize(wide.touches)
-    clicked_all = materialize(report.clicked_groups(touches_all))
+    touches_all = wide.credit_touches
+    clicked_all = materialize(wide.clicked)
     orders_all = materialize(wide.orders)
     tracked_all = materialize(wide.tracked)
     packs_all = materialize(

@@ -4,7 +4,9 @@ import datetime as dt
 
 from clickcredit.config import AttributionConfig
 from clickcredit.operators import report
+from clickcredit.plans import pipeline
 from clickcredit.plans.pipeline import AttributionPlan, daily_plans
+from clickcredit.session import materialize
 from clickcredit.sources.tables import read_inputs
 from tests.support import scale_dir
 
@@ -79,3 +81,18 @@ def test_marks_count_sessions_like_a_distinct_count(spark):
     )
     found = {(r.event_label, r.platform): (r.total_sessions, r.all_touches) for r in report.marked_groups(report.mark_sessions(touches)).collect()}
     assert found == {("a", "iOS"): (2, 3), ("a", None): (1, 1), ("b", "iOS"): (0, 2)}
+
+
+def test_runs_of_several_dates_store_counts_of_marked_sessions(spark, monkeypatch):
+    """What is stored for all dates comes without shuffling the sessions of every group."""
+    stored = []
+
+    def keep(df):
+        stored.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(pipeline, "materialize", keep)
+    inputs = read_inputs(spark, scale_dir("sf0.001"))
+    last = AttributionPlan.build(inputs).cfg.as_of
+    daily_plans(inputs, AttributionConfig(), [last - dt.timedelta(days=1), last])
+    assert stored and not any("count(distinct session_id" in plan for plan in stored)
