@@ -156,9 +156,10 @@ def _prior_pairs(touches: DataFrame, orders: DataFrame, keys: list[str]) -> Data
 def ordered_touches(touches: DataFrame, orders: DataFrame) -> DataFrame:
     """Creditable touches whose target their visitor ordered at some time; only these can win.
 
-    Store them before ``winning_touches``, which reads its touches several times.
+    Store them before ``winning_touches``, which reads its touches several times. Distinct targets
+    are few beside the touches, so each task looks its touches up in them instead of sorting both.
     """
-    targets = order_target_rows(orders).select(*TARGET_KEYS).distinct()
+    targets = order_target_rows(orders).select(*TARGET_KEYS).distinct().hint("shuffle_hash")
     return creditable_touches(touches).join(targets, TARGET_KEYS, "left_semi").select(*TOUCH_COLUMNS)
 
 

@@ -87,12 +87,10 @@ def touch_projection(cfg: AttributionConfig) -> list[Column]:
 def landing_hit_rows(sessions: DataFrame, cfg: AttributionConfig) -> DataFrame:
     """One touch-shaped row per landing hit element, before de-duplication.
 
-    The hit array is filtered before it is unnested, so background hits never
-    become rows.
+    Hits are unnested before they are filtered: both steps are then compiled, which costs less
+    than a filter inside the array.
     """
-    landing = F.filter(F.col("hits"), lambda h: is_landing_hit(h, cfg))
-    hits = sessions.select("date", "site", "visitor_id", "visit_start", F.explode(landing).alias("hit"))
-    return hits.select(touch_projection(cfg))
+    return filter_landing_hits(explode_hits(sessions), cfg).select(touch_projection(cfg))
 
 
 def landing_touches(sessions: DataFrame, cfg: AttributionConfig, tasks: int | None = None) -> DataFrame:

@@ -762,14 +762,17 @@ def broken_rules(published: DataFrame, cfg: AttributionConfig) -> list[str]:
 def restate_recent_report_days(
     spark: SparkSession, data_dir: str, as_of=None, days: int = 7, table: str = REPORT_TABLE
 ) -> DataFrame:
-    """Recompute the report for ``as_of`` and replace only the last ``days`` date partitions."""
+    """Recompute the report for ``as_of`` and replace only the last ``days`` date partitions.
+
+    Only the rows of these days are computed; they equal those of the whole report.
+    """
     p = plan(spark, data_dir, as_of)
     if not spark.catalog.tableExists(table):
         # Nothing published yet: the first run publishes the whole window.
         return publish.publish_report(p.report, table, None, p.cfg.description)
     lo = p.cfg.as_of - dt.timedelta(days=days)
     dates = [lo + dt.timedelta(days=i) for i in range(days)]
-    out = publish.restate_partitions(p.report, table, dates)
+    out = publish.restate_partitions(p.since(lo).report, table, dates)
     publish.set_description(spark, table, p.cfg.description)
     return out
 

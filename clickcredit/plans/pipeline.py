@@ -61,6 +61,29 @@ class AttributionPlan:
         self.__dict__.update(relations)
         return self
 
+    def since(self, first: dt.date) -> "AttributionPlan":
+        """A plan whose report holds this plan's rows of the days from ``first`` on, and no others.
+
+        Only sessions of these days are counted. All others of the window are still read, since
+        their late clicks may win an order: those after the first click of the days in question.
+        Orders tracked before that click cannot be credited to these days.
+        """
+        day = F.col("date")
+        recent = AttributionPlan(self.inputs, self.cfg, self.materialize).seed(
+            orders=self.orders, packs=self.packs, sessions=self.sessions.where(day >= F.lit(first))
+        )
+        # As text, because a plain datetime would become a time in the session's zone.
+        found = recent.marked_touches.agg(F.min("touch_time").cast("string")).first()[0]
+        start = F.lit(found).cast("timestamp_ntz")
+        earlier = touches.landing_touches(self.sessions.where(day < F.lit(first)), self.cfg)
+        # Comparing the platform too (NULL is the least) changes nothing, but has it computed for
+        # every click, so that a repeated device dimension still fails the run.
+        late = F.struct("touch_time", "platform") >= F.struct(start, F.lit(None).cast("string"))
+        return recent.seed(
+            tracked=self.tracked.where(F.col("track_time") >= start),
+            credit_touches=recent.credit_touches.unionByName(earlier.where(late)),
+        )
+
     # Scans -----------------------------------------------------------------
     @cached_property
     def orders(self) -> DataFrame:

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from clickcredit.config import REPORT_DESCRIPTION, AttributionConfig
+from clickcredit.operators import report
 from clickcredit.plans import jobs, publish
-from tests.builders import AS_OF, golden_inputs, hit, session, tables, write_tables
+from clickcredit.plans.pipeline import AttributionPlan
+from tests.builders import AS_OF, HOUR_MS, VISIT_START, golden_inputs, hit, order, session, tables, tracked, write_tables
 from tests.support import scale_dir, spark_rows
 
 
@@ -95,6 +97,50 @@ def test_restate_replaces_only_recent_days(spark):
     assert publish.table_description(spark, table) == REPORT_DESCRIPTION
 
 
+def test_restate_counts_the_sessions_of_recent_days_only(spark, monkeypatch):
+    data, table, as_of = scale_dir("sf0.001"), "published_restate_counts", dt.date(2026, 3, 30)
+    jobs.refresh_attribution_report(spark, data, as_of - dt.timedelta(days=1), table=table)
+    counted, mark = set(), report.mark_sessions
+
+    def noted(touches):
+        counted.update(r.session_date for r in touches.select("session_date").distinct().collect())
+        return mark(touches)
+
+    monkeypatch.setattr(report, "mark_sessions", noted)
+    jobs.restate_recent_report_days(spark, data, as_of, days=7, table=table)
+    assert counted and min(counted) >= as_of - dt.timedelta(days=7)
+
+
+def test_recent_days_alone_equal_those_of_the_whole_report(spark):
+    """Made-up clicks: v1's last one belongs to an earlier session and wins, v2's to a recent one."""
+    day = dt.date(2024, 1, 11)
+    next_morning = {"date": day, "visit_start": VISIT_START + 24 * 3600}
+    early, late, recent = hit(0, "B_L1=1", device="mobile"), hit(26 * HOUR_MS, "B_L1=1", device="mobile"), hit(0, "A_L1=1", device="mobile")
+    sessions = [session("v1", [early, late]), session("v2", [early]), session("v3", [early])]
+    sessions += [session(v, [recent], **next_morning) for v in ("v1", "v2")]
+    noon, before = dt.datetime(2024, 1, 11, 12), dt.datetime(2024, 1, 10, 12)
+    bought = [("v1", noon), ("v2", noon), ("v3", noon), ("v2", before), ("v2", None)]
+    inputs = tables(
+        spark,
+        order_facts=[order(i, buyer=i) for i in range(1, 6)],
+        tracked_purchases=[tracked(v, str(i), "MLA11", at, date=day) for i, (v, at) in enumerate(bought, 1)],
+        web_sessions=sessions,
+    )
+    plan = AttributionPlan.build(inputs, AttributionConfig(as_of=AS_OF))
+    found = plan.since(day).report
+    assert [(r.event_label, r.total_sessions, r.transactions_24h) for r in found.collect()] == [("A_L1=1", 2, 1)]
+    assert spark_rows(found) == spark_rows(plan.report.where(f"event_date >= DATE'{day}'"))
+    assert spark_rows(plan.since(plan.cfg.window[0]).report) == spark_rows(plan.report)
+
+
+def test_a_repeated_device_on_an_earlier_day_fails_a_restatement(spark):
+    dims = [(1, "mobile"), (1, "desktop")]  # made up: a web hit may have one device only
+    sessions = [session("v1", [hit(0, "A_L1=1", dims=dims)]), session("v2", [hit(0, "A_L1=1", device="mobile")], date=dt.date(2024, 1, 20), visit_start=VISIT_START + 10 * 24 * 3600)]
+    plan = AttributionPlan.build(tables(spark, web_sessions=sessions), AttributionConfig(as_of=AS_OF))
+    with pytest.raises(Exception, match="custom dimension"):
+        plan.since(dt.date(2024, 1, 20)).report.collect()
+
+
 def test_restate_removes_a_recent_day_without_new_rows(spark, scratch_dir):
     table = "published_restate_gone"
     early = golden_inputs(spark)
